@@ -1,0 +1,24 @@
+"""Run counters as one-row DataFrames."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def row_counts(**tables: DataFrame) -> DataFrame:
+    """One row with one ``bigint`` column per named table: its row count.
+
+    Each table is counted by its own aggregation; the counts are stacked as
+    ``(name, value)`` rows and folded into one row, so no join is needed.
+    """
+    stacked = reduce(
+        DataFrame.unionByName,
+        [df.agg(F.lit(name).alias("name"), F.count("*").cast("bigint").alias("value")) for name, df in tables.items()],
+    )
+    return stacked.agg(*[
+        F.coalesce(F.sum(F.when(F.col("name") == name, F.col("value"))), F.lit(0)).cast("bigint").alias(name)
+        for name in tables
+    ])
