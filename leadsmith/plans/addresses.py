@@ -23,6 +23,7 @@ from leadsmith.functions.text import is_blank, strip
 from leadsmith.functions.urls import with_base_domain
 from leadsmith.operators import dedupe, lookups
 from leadsmith.operators.audit import row_counts
+from leadsmith.plans import sqlparts
 from leadsmith.sources.tables import read_raw, read_table
 
 ADDRESS_COLUMNS = ["row_no", "company_name", "url", "number"]
@@ -115,3 +116,118 @@ def fill_names(df: DataFrame, suffixes: DataFrame, name: str = "company_name", u
 def fill_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = fill_names(_addresses(spark, data_dir), read_raw(spark, data_dir, "public_suffixes"))
     return filled.select("row_no", "company_name")
+
+
+# ---------------------------------------------------------------------------------------
+# The same results stated in DuckDB SQL, for cross-checking the Spark plans.
+
+_ADDR = sqlparts.select_nulled("address_list", ["row_no"], ADDRESS_KEYS)
+_SUPP = sqlparts.select_nulled("suppression_list", ["row_no"], ADDRESS_KEYS)
+
+FIRST_ROW_PER_URL_SQL = f"""
+WITH a AS ({_ADDR})
+SELECT a.* FROM a JOIN (SELECT min(row_no) AS row_no FROM a GROUP BY url) f USING (row_no)
+"""
+
+URL_REPEATS_SQL = f"""
+WITH a AS ({_ADDR}), g AS (SELECT url, min(row_no) AS first_row_no FROM a GROUP BY url)
+SELECT a.row_no, a.url, g.first_row_no FROM a JOIN g ON a.url IS NOT DISTINCT FROM g.url
+WHERE a.row_no > g.first_row_no
+"""
+
+FULL_ROW_REPEATS_SQL = f"""
+WITH a AS ({_ADDR}),
+g AS (SELECT company_name, url, number, min(row_no) AS first_row_no FROM a GROUP BY ALL)
+SELECT a.row_no, g.first_row_no FROM a JOIN g
+  ON a.company_name IS NOT DISTINCT FROM g.company_name AND a.url IS NOT DISTINCT FROM g.url
+ AND a.number IS NOT DISTINCT FROM g.number
+WHERE a.row_no > g.first_row_no
+"""
+
+SURPLUS_ROWS_SQL = f"""
+WITH a AS ({_ADDR})
+SELECT 'row' AS key_set, count(*)::BIGINT AS rows,
+       (count(*) - (SELECT count(*) FROM (SELECT DISTINCT company_name, url, number FROM a)))::BIGINT AS surplus_rows
+FROM a
+UNION ALL
+SELECT 'company_name', count(*), (count(*) - (SELECT count(*) FROM (SELECT DISTINCT company_name FROM a))) FROM a
+UNION ALL
+SELECT 'url', count(*), (count(*) - (SELECT count(*) FROM (SELECT DISTINCT url FROM a))) FROM a
+UNION ALL
+SELECT 'number', count(*), (count(*) - (SELECT count(*) FROM (SELECT DISTINCT number FROM a))) FROM a
+"""
+
+REPEATS_BY_KEY_SQL = f"""
+WITH a AS ({_ADDR}),
+r AS (
+  SELECT row_no, 'company_name' AS duplicate_key, company_name AS key_value,
+         row_number() OVER (PARTITION BY company_name ORDER BY row_no) AS rn FROM a
+  UNION ALL
+  SELECT row_no, 'url', url, row_number() OVER (PARTITION BY url ORDER BY row_no) FROM a
+  UNION ALL
+  SELECT row_no, 'number', number, row_number() OVER (PARTITION BY number ORDER BY row_no) FROM a
+)
+SELECT row_no, duplicate_key, key_value FROM r WHERE rn > 1
+"""
+
+CASCADED_FIRST_ROWS_SQL = f"""
+WITH a AS ({_ADDR}),
+s1 AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY company_name ORDER BY row_no) = 1),
+s2 AS (SELECT * FROM s1 QUALIFY row_number() OVER (PARTITION BY url ORDER BY row_no) = 1)
+SELECT * FROM s2 QUALIFY row_number() OVER (PARTITION BY number ORDER BY row_no) = 1
+"""
+
+_SUPPRESSION_SIDES = f"""
+a AS ({_ADDR}), s AS ({_SUPP}),
+ad AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY url ORDER BY row_no) = 1),
+sd AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY url ORDER BY row_no) = 1)
+"""
+
+SUPPRESSED_KEPT_SQL = f"""
+WITH {_SUPPRESSION_SIDES}
+SELECT * FROM ad WHERE NOT EXISTS (SELECT 1 FROM sd WHERE sd.url IS NOT DISTINCT FROM ad.url)
+"""
+
+SUPPRESSED_MATCHES_SQL = f"""
+WITH {_SUPPRESSION_SIDES}
+SELECT row_no, url FROM ad WHERE EXISTS (SELECT 1 FROM sd WHERE sd.url IS NOT DISTINCT FROM ad.url)
+"""
+
+SUPPRESSION_COUNTS_SQL = f"""
+WITH {_SUPPRESSION_SIDES}
+SELECT (SELECT count(*) FROM a)::BIGINT AS rows_in,
+       ((SELECT count(*) FROM a) - (SELECT count(*) FROM ad))::BIGINT AS internal_duplicates_list,
+       ((SELECT count(*) FROM s) - (SELECT count(*) FROM sd))::BIGINT AS internal_duplicates_other,
+       (SELECT count(*) FROM ad WHERE NOT EXISTS (SELECT 1 FROM sd WHERE sd.url IS NOT DISTINCT FROM ad.url))::BIGINT
+         AS rows_kept,
+       (SELECT count(*) FROM ad WHERE EXISTS (SELECT 1 FROM sd WHERE sd.url IS NOT DISTINCT FROM ad.url))::BIGINT
+         AS rows_removed
+"""
+
+_HOST = (
+    f"CASE WHEN NOT {sqlparts.blank('url')} THEN "
+    f"lower(regexp_extract({sqlparts.strip('url')}, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*://)?([^/]*)', 1)) END"
+)
+
+FILLED_NAMES_SQL = f"""
+WITH a AS ({_ADDR}),
+h AS (SELECT row_no, company_name, {_HOST} AS host FROM a),
+sfx AS (SELECT DISTINCT lower({sqlparts.strip('suffix')}) AS suffix FROM public_suffixes
+        WHERE {sqlparts.strip('suffix')} <> ''),
+m AS (
+  SELECT h.row_no, arg_max(sfx.suffix, length(sfx.suffix) - length(replace(sfx.suffix, '.', ''))) AS suffix
+  FROM h JOIN sfx ON h.host = sfx.suffix OR ends_with(h.host, '.' || sfx.suffix)
+  GROUP BY h.row_no
+),
+d AS (
+  SELECT h.row_no, h.company_name,
+         CASE WHEN m.suffix IS NOT NULL AND h.host <> m.suffix
+              THEN nullif(list_last(string_split(left(h.host, length(h.host) - length(m.suffix) - 1), '.')), '')
+         END AS domain
+  FROM h LEFT JOIN m USING (row_no)
+)
+SELECT row_no,
+       CASE WHEN ({sqlparts.blank('company_name')} OR lower({sqlparts.strip('company_name')}) IN ('nan', 'none'))
+                 AND domain IS NOT NULL THEN domain ELSE company_name END AS company_name
+FROM d
+"""
