@@ -21,6 +21,7 @@ from leadsmith.functions.numbers import decimal_de_exact, decimal_de_loose, form
 from leadsmith.functions.pitch import PLACEHOLDER, dynamic_pitch_text, lead_count_int
 from leadsmith.functions.text import is_blank
 from leadsmith.operators.selection import DECIMAL_COLUMNS
+from leadsmith.plans import sqlparts
 from leadsmith.sources.tables import null_missing_tokens, read_raw, read_table, require_columns
 
 IDENTITY_COLUMNS = ("company_name", "canonical_entry_url", "given_url")
@@ -155,3 +156,128 @@ def ingest_into(spark: SparkSession, raw: DataFrame, table_path: str) -> int:
     if files:
         todo.write.mode("append").partitionBy("source_file").parquet(table_path)
     return files
+
+
+# ---------------------------------------------------------------------------------------
+# The same results stated in DuckDB SQL, for cross-checking the Spark plans.
+
+# Text columns of the lead table as exported.
+LEAD_TEXT_COLUMNS = [
+    "source_file", "company_name", "canonical_entry_url", "given_url",
+    "top_number_1", "top_type_1", "top_source_url_1", "top_number_2", "top_type_2", "top_source_url_2",
+    "top_number_3", "top_type_3", "top_source_url_3",
+    "main_office_number", "main_office_type", "main_office_source_url",
+    "suspected_other_org_numbers", "other_relevant_numbers", "company_phone", "phone_number",
+    "found_number", "secondary_number_1", "llm_extracted_numbers", "person_contacts",
+    "best_person_contact_number", "best_person_contact_name", "best_person_contact_role",
+    "best_person_contact_department", "sales_pitch", "description",
+    "avg_leads_per_day", "lead_count", "model_score", "cost_usd", "token_cost_usd",
+    "company", "employees", "industry", "website", "company_linkedin_url", "company_street", "company_city",
+    "company_state", "company_country", "company_postal_code", "company_address",
+    "reasoning", "short_german_description", "matched_golden_partner", "match_reasoning",
+]
+
+LEAD_TABLE_SQL = sqlparts.select_nulled("stitched_leads", ["seq", "exported_at"], LEAD_TEXT_COLUMNS)
+
+_PITCH_TEXT_SQL, _PITCH_COUNT_SQL = sqlparts.pitch_fields("sales_pitch")
+
+PITCH_FIELDS_SQL = f"""
+WITH l AS ({LEAD_TABLE_SQL})
+SELECT seq, {_PITCH_TEXT_SQL} AS dynamic_pitch_text, {_PITCH_COUNT_SQL} AS lead_count FROM l
+"""
+
+_FLOAT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _general_sql(x: str) -> str:
+    """DuckDB form of :func:`format_general`."""
+    s = sqlparts.strip(x)
+    return (f"CASE WHEN {s} = '' THEN NULL WHEN regexp_matches({s}, '{_FLOAT}') AND TRY_CAST({s} AS DOUBLE) IS NOT NULL "
+            f"THEN printf('%g', TRY_CAST({s} AS DOUBLE)) ELSE {s} END")
+
+
+_FIXED = f"""
+WITH l AS ({LEAD_TABLE_SQL}),
+g AS (SELECT seq, sales_pitch, lead_count, {_general_sql('avg_leads_per_day')} AS g FROM l)
+SELECT seq,
+       CASE WHEN g IS NOT NULL THEN replace(sales_pitch, '{PLACEHOLDER}', g) ELSE sales_pitch END AS sales_pitch,
+       CASE WHEN {sqlparts.blank('lead_count')} AND g IS NOT NULL THEN g ELSE lead_count END AS lead_count,
+       sales_pitch AS old_pitch, lead_count AS old_count
+FROM g
+"""
+
+FIXED_PLACEHOLDERS_SQL = f"SELECT seq, sales_pitch, lead_count FROM ({_FIXED})"
+
+PLACEHOLDER_COUNTS_SQL = f"""
+SELECT count(*) FILTER (WHERE sales_pitch IS DISTINCT FROM old_pitch)::BIGINT AS pitches_fixed,
+       count(*) FILTER (WHERE lead_count IS DISTINCT FROM old_count)::BIGINT AS counts_filled,
+       count(*) FILTER (WHERE contains(coalesce(sales_pitch, ''), '{PLACEHOLDER}'))::BIGINT AS still_placeholder,
+       count(*) FILTER (WHERE {sqlparts.blank('lead_count')})::BIGINT AS still_missing_count
+FROM ({_FIXED})
+"""
+
+
+def _exact_decimal_sql(x: str) -> str:
+    """DuckDB form of :func:`decimal_de_exact`."""
+    s = f"replace(replace({sqlparts.strip(x)}, ' ', ''), chr(160), '')"
+    canon = (
+        f"CASE WHEN regexp_matches({s}, '^[0-9]+$') THEN {s} "
+        f"WHEN regexp_matches({s}, '^[0-9]+,[0-9]+$') THEN replace({s}, ',', '.') "
+        f"WHEN regexp_matches({s}, '^[0-9]+\\.[0-9]+$') THEN {s} "
+        f"WHEN regexp_matches({s}, '^[0-9]{{1,3}}(\\.[0-9]{{3}})+(,[0-9]+)?$') THEN replace(replace({s}, '.', ''), ',', '.') "
+        f"WHEN regexp_matches({s}, '^[0-9]{{1,3}}(,[0-9]{{3}})+(\\.[0-9]+)?$') THEN replace({s}, ',', '') "
+        f"WHEN contains({s}, ',') AND contains({s}, '.') AND strpos(reverse({s}), ',') < strpos(reverse({s}), '.') "
+        f"THEN replace(replace({s}, '.', ''), ',', '.') "
+        f"WHEN contains({s}, ',') AND contains({s}, '.') THEN replace({s}, ',', '') END"
+    )
+    return canon
+
+
+EXACT_DECIMALS_SQL = f"""
+WITH l AS ({LEAD_TABLE_SQL}),
+c AS (SELECT seq, avg_leads_per_day AS old, {_exact_decimal_sql('avg_leads_per_day')} AS canon FROM l),
+v AS (SELECT seq, old, CASE WHEN regexp_matches(canon, '^([0-9]+\\.?[0-9]*|\\.[0-9]+)$') THEN canon END AS canon FROM c),
+p AS (SELECT seq, old, canon,
+             coalesce(nullif(ltrim(split_part(canon, '.', 1), '0'), ''), '0') AS i,
+             rtrim(CASE WHEN contains(canon, '.') THEN split_part(canon, '.', 2) ELSE '' END, '0') AS f FROM v)
+SELECT seq, old,
+       CASE WHEN canon IS NOT NULL THEN (CASE WHEN f = '' THEN i ELSE i || ',' || f END)
+            ELSE {sqlparts.strip('old')} END AS avg_leads_per_day
+FROM p
+"""
+
+DECIMAL_COUNTS_SQL = f"""
+SELECT count(*) FILTER (WHERE avg_leads_per_day IS DISTINCT FROM old)::BIGINT AS changed_cells,
+       count(*) FILTER (WHERE regexp_matches(avg_leads_per_day, '[0-9]\\.[0-9]'))::BIGINT AS still_dot_decimal,
+       count(*) FILTER (WHERE ends_with(avg_leads_per_day, '.0'))::BIGINT AS still_trailing_zero
+FROM ({EXACT_DECIMALS_SQL})
+"""
+
+
+def _loose_decimal_sql(x: str) -> str:
+    """DuckDB form of :func:`decimal_de_loose`."""
+    s = f"replace(replace({sqlparts.strip(f'coalesce({x}, {chr(39)}{chr(39)})')}, ' ', ''), chr(160), '')"
+    simple = f"regexp_matches({s}, '^-?[0-9]+[.,][0-9]+$')"
+    i = f"regexp_extract({s}, '^(-?[0-9]+)[.,]([0-9]+)$', 1)"
+    f = f"rtrim(regexp_extract({s}, '^(-?[0-9]+)[.,]([0-9]+)$', 2), '0')"
+    both = f"(contains({s}, ',') AND contains({s}, '.'))"
+    comma_last = f"strpos(reverse({s}), ',') < strpos(reverse({s}), '.')"
+    cand = (f"CASE WHEN {both} AND {comma_last} THEN replace(replace({s}, '.', ''), ',', '.') "
+            f"WHEN {both} THEN replace({s}, ',', '') ELSE replace({s}, ',', '.') END")
+    parsed = f"CASE WHEN regexp_matches({cand}, '{_FLOAT}') THEN TRY_CAST({cand} AS DOUBLE) END"
+    return (f"CASE WHEN regexp_matches({s}, '^[0-9]+$') THEN {s} "
+            f"WHEN {simple} THEN CASE WHEN {f} = '' THEN {i} ELSE {i} || ',' || {f} END "
+            f"WHEN {parsed} IS NOT NULL THEN replace(printf('%g', {parsed}), '.', ',') ELSE {s} END")
+
+
+LOOSE_DECIMALS_SQL = f"""
+WITH l AS ({LEAD_TABLE_SQL})
+SELECT seq, {', '.join(f"{_loose_decimal_sql(c)} AS {c}" for c in DECIMAL_COLUMNS)} FROM l
+"""
+
+COLUMN_WIDTHS_SQL = f"""
+WITH l AS ({LEAD_TABLE_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, (greatest({len(c)}, max(length(coalesce({c}, 'nan')))) + 2)::BIGINT AS width FROM l"
+    for c in LEAD_TEXT_COLUMNS
+)

@@ -9,6 +9,8 @@ tokens, Python-style stripping and the phone normal forms.
 
 from __future__ import annotations
 
+from leadsmith.functions.pitch import END_PHRASE, START_PHRASE
+
 # Cell texts that count as missing, as in ``leadsmith.functions.text.MISSING_TOKENS``.
 MISSING = (
     "('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', "
@@ -78,3 +80,19 @@ def url_norm(x: str) -> str:
 def dedupe_key(name: str, url: str, given: str) -> str:
     chosen = f"CASE WHEN {blank(url)} THEN coalesce({given}, '') ELSE {url} END"
     return f"lower({strip(f'coalesce({name}, {chr(39)}{chr(39)})')}) || '||' || {url_norm(chosen)}"
+
+
+_START, _END = START_PHRASE, END_PHRASE
+
+
+def pitch_fields(pitch: str) -> tuple[str, str]:
+    """DuckDB expressions for the dynamic pitch text and the integer lead count."""
+    i = f"strpos({pitch}, '{_START}')"
+    rest = f"substr({pitch}, {i} + {len(_START)})"
+    j = f"strpos({rest}, '{_END}')"
+    text = f"CASE WHEN {pitch} IS NOT NULL AND {i} > 0 AND {j} > 0 THEN {strip(f'substr({rest}, 1, {j} - 1)')} ELSE '' END"
+    digits = f"regexp_extract({pitch}, '(?i)([0-9]+){WS}+Leads', 1)"
+    count = f"CASE WHEN {digits} <> '' THEN TRY_CAST({digits} AS BIGINT) END"
+    return text, count
+
+

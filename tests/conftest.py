@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections import Counter
 import os
@@ -49,6 +50,8 @@ def _norm(v):
         if math.isnan(v):
             return ("nan",)
         return round(v, 9)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
