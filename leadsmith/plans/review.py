@@ -52,7 +52,8 @@ from leadsmith.operators.selection import (
     select_numbers,
     slim_call_sheet,
 )
-from leadsmith.sources.tables import read_table, require_columns
+from leadsmith.plans import sqlparts
+from leadsmith.sources.tables import read_raw, read_table, require_columns
 
 REVIEW_COLUMNS = ["seq", "dedupe_key", "dedupe_group_size", "review_needed", "dedupe_score", "recommended_keep"]
 # Largest number of data rows on one worksheet (the sheet row limit minus the header).
@@ -286,7 +287,7 @@ def preview(df: DataFrame, columns: list[str], n: int = 5, order: str = "seq") -
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    leads = read_table(spark, data_dir, "stitched_leads")
+    leads = read_raw(spark, data_dir, "stitched_leads")
     return preview(leads, ["seq", "company_name", "found_number", "sales_pitch"])
 
 
@@ -334,3 +335,51 @@ def chunked(kept: DataFrame, country: str = "company_country", limit: int = SHEE
     with_country = kept.withColumn("_country", country_of(country))
     positioned = positions_within(with_country, "_country", "seq", "_position")
     return positioned.withColumn("_chunk", F.floor(F.col("_position") / limit).cast("bigint")).drop("_position")
+
+
+# ---------------------------------------------------------------------------------------
+# The same results stated in DuckDB SQL, for cross-checking the Spark plans.
+
+_KEYED_SQL = f"""
+SELECT seq, exported_at, {sqlparts.dedupe_key('company_name', 'canonical_entry_url', 'given_url')} AS dedupe_key
+FROM ({sqlparts.select_nulled('stitched_leads', ['seq', 'exported_at'], ['company_name', 'canonical_entry_url', 'given_url'])})
+"""
+
+LATEST_PER_KEY_SQL = f"""
+SELECT dedupe_key, seq, exported_at FROM ({_KEYED_SQL})
+QUALIFY row_number() OVER (PARTITION BY dedupe_key ORDER BY exported_at DESC, seq DESC) = 1
+"""
+
+LARGEST_GROUPS_SQL = f"""
+SELECT dedupe_key, rows, row_number() OVER (ORDER BY rows DESC, dedupe_key)::BIGINT AS rank
+FROM (SELECT dedupe_key, count(*)::BIGINT AS rows FROM ({_KEYED_SQL}) GROUP BY dedupe_key
+      ORDER BY rows DESC, dedupe_key LIMIT 20)
+"""
+
+
+def _truthy_sql(x: str) -> str:
+    return f"coalesce(lower({sqlparts.strip(x)}) IN ('1', 'true', 'yes', 'y', 'x', 'keep', 'k'), false)"
+
+
+UNMARKED_GROUPS_SQL = f"""
+WITH k AS ({_KEYED_SQL}),
+m AS ({sqlparts.select_nulled('review_marks', ['seq'], ['review_keep', 'review_drop'])})
+SELECT dedupe_key, count(*)::BIGINT AS dedupe_group_size FROM k LEFT JOIN m USING (seq)
+GROUP BY dedupe_key
+HAVING count(*) > 1 AND NOT bool_or({_truthy_sql('m.review_keep')} OR {_truthy_sql('m.review_drop')})
+"""
+
+FILLED_DESCRIPTIONS_SQL = f"""
+WITH l AS ({sqlparts.select_nulled('stitched_leads', ['seq'], ['canonical_entry_url', 'short_german_description'])}),
+d AS (SELECT canonical_entry_url, short_german_description AS v, true AS matched
+      FROM ({sqlparts.select_nulled('company_descriptions', ['row_no'], ['canonical_entry_url', 'short_german_description'])})
+      QUALIFY row_number() OVER (PARTITION BY canonical_entry_url ORDER BY row_no) = 1)
+SELECT l.seq, l.canonical_entry_url,
+       CASE WHEN {sqlparts.blank('l.short_german_description')} AND d.matched THEN d.v
+            ELSE l.short_german_description END AS short_german_description
+FROM l LEFT JOIN d ON l.canonical_entry_url IS NOT DISTINCT FROM d.canonical_entry_url
+"""
+
+FIRST_ROWS_SQL = """
+SELECT seq, company_name, found_number, sales_pitch FROM stitched_leads ORDER BY seq LIMIT 5
+"""
