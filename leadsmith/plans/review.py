@@ -53,6 +53,8 @@ from leadsmith.operators.selection import (
     slim_call_sheet,
 )
 from leadsmith.plans import sqlparts
+from leadsmith.session import new_run_dir, shared_dir
+from leadsmith.sources.workbooks import write_workbooks
 from leadsmith.sources.tables import read_raw, read_table, require_columns
 
 REVIEW_COLUMNS = ["seq", "dedupe_key", "dedupe_group_size", "review_needed", "dedupe_score", "recommended_keep"]
@@ -105,6 +107,7 @@ def write_review(spark: SparkSession, data_dir: str, out_dir: str, history: str
     """
     from leadsmith.sources.sinks import write_run_summary
 
+    shared_dir(spark)
     keyed = keyed_leads(_leads(spark, data_dir)).checkpoint()
     review_from_keyed(keyed).transform(drop_helpers).write.mode("overwrite").parquet(f"{out_dir}/review")
     outcomes = suggest_outcomes(keyed)
@@ -157,6 +160,7 @@ def write_applied_review(spark: SparkSession, data_dir: str, out_dir: str, histo
     counters to ``history`` when given. Returns the counters."""
     from leadsmith.sources.sinks import write_run_summary
 
+    shared_dir(spark)
     outcomes = marked_outcomes(_leads(spark, data_dir), _marks(spark, data_dir)).checkpoint()
     for outcome, name in ((KEPT, "final"), (DROPPED_NO_PHONE, "dropped_no_usable_phone")):
         part = call_list(outcomes.where(F.col("outcome") == outcome).drop("outcome", "_recommended"))
@@ -324,15 +328,31 @@ def chunk_manifest(kept: DataFrame, country: str = "company_country", limit: int
     return chunks.select("country", F.col("chunk").cast("bigint").alias("chunk"), rows.cast("bigint").alias("rows"))
 
 
+def write_call_sheet_workbooks(kept: DataFrame, out_dir: str, limit: int = SHEET_ROW_LIMIT) -> DataFrame:
+    """Write the slim call sheet of ``kept`` as one workbook per (country, chunk) and
+    return the manifest ``(country, chunk, rows, path)``. Every cell, the phone columns
+    included, is stored as text."""
+    sheet = slim_call_sheet(kept).withColumn("_country", country_of("company_country"))
+    parts = chunked(sheet, "company_country", limit)
+    columns = [c for c in sheet.columns if c not in ("seq", "_country")]
+    manifest = write_workbooks(parts, out_dir, ["_country"], "_chunk", columns)
+    return manifest.select(F.col("_country").alias("country"), F.col("_chunk").alias("chunk"), "rows", "path")
+
+
 def write_call_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = final_call_list(_leads(spark, data_dir), _marks(spark, data_dir))
-    return chunk_manifest(kept)
+    """Write the final call list as per-country workbooks below the shared folder and
+    return the manifest of what was written."""
+    kept = enrich_from_descriptions(final_call_list(_leads(spark, data_dir), _marks(spark, data_dir)),
+                                    read_table(spark, data_dir, "company_descriptions"))
+    out_dir = new_run_dir(spark, "call-sheets")
+    manifest = write_call_sheet_workbooks(kept, out_dir).checkpoint()
+    return manifest.select("country", "chunk", "rows")
 
 
 def chunked(kept: DataFrame, country: str = "company_country", limit: int = SHEET_ROW_LIMIT) -> DataFrame:
     """Rows with ``country`` group and ``chunk`` number: consecutive blocks of at most
     ``limit`` rows per country in ``seq`` order."""
-    with_country = kept.withColumn("_country", country_of(country))
+    with_country = kept if "_country" in kept.columns else kept.withColumn("_country", country_of(country))
     positioned = positions_within(with_country, "_country", "seq", "_position")
     return positioned.withColumn("_chunk", F.floor(F.col("_position") / limit).cast("bigint")).drop("_position")
 

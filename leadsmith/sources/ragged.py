@@ -1,0 +1,54 @@
+"""Scanning broken vendor exports: semicolon files with literal quotes and ragged rows.
+
+Vendor files are often written by tools that put ``;`` between fields but never quote
+them, so a ``"`` is an ordinary character, and rows can have too few or too many fields.
+The rule for a group of files sharing one header line:
+
+* when ``;`` strictly outnumbers ``,`` in the header, quotes are literal, rows with more
+  fields than the header are skipped, rows with fewer are padded with ``""``, and empty
+  fields stay ``""`` (they are not read as null);
+* otherwise the files are read as ordinary comma CSV (quoted fields, doubled quotes).
+
+The scan is ``spark.read.text`` plus ``split(value, ';', -1)``: every line is parsed on
+its own, so files split into tasks freely. Only the header line is read up front, the
+way Spark's own CSV reader reads it to name the columns.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Byte-order mark some exporters put before the header.
+BOM = "\ufeff"
+
+
+def header_line(spark: SparkSession, paths: list[str] | str) -> str:
+    """The first line of the first file (one line is read)."""
+    first = spark.read.text(paths).limit(1).collect()
+    if not first:
+        raise ValueError(f"no lines in {paths}")
+    return first[0][0].lstrip(BOM)
+
+
+def is_semicolon_header(header: str) -> bool:
+    return header.count(";") > header.count(",")
+
+
+def read_ragged(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """All-string table of the files; see the module docstring for the rules."""
+    header = header_line(spark, paths)
+    if not is_semicolon_header(header):
+        return (
+            spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+            .option("inferSchema", False).csv(paths)
+        )
+    names = header.split(";")
+    width = len(names)
+    lines = spark.read.text(paths).select(F.regexp_replace("value", "^" + BOM, "").alias("value"))
+    data = lines.where((F.col("value") != F.lit(header)) & (F.col("value") != ""))
+    fields = data.select(F.split("value", ";", -1).alias("f"))
+    fitting = fields.where(F.size("f") <= width)
+    return fitting.select(*[
+        F.coalesce(F.get(F.col("f"), i), F.lit("")).alias(name) for i, name in enumerate(names)
+    ])
