@@ -173,9 +173,42 @@ def _pick(number: Column, type_label: Column, url: Column, source: str) -> Colum
     )
 
 
+def _other_type(meta: Column, x: Column) -> Column:
+    t = meta_value(meta, x, "type")
+    return F.when(t == "", F.lit(OTHER_RELEVANT)).otherwise(t)
+
+
+def with_other_relevant_pick(df: DataFrame) -> DataFrame:
+    """Stage 2a: ``_other_pick``, the first callable in-country number of the
+    other-relevant list with numbers that name a person first, and its type and URL.
+
+    Each step is its own projection that later steps reference by name, so the parsed
+    lists and the picked number are computed once per row rather than inlined into
+    every expression that uses them.
+    """
+    blocked, meta = F.col("_blocked"), F.col("_meta")
+    if "other_relevant_numbers" not in df.columns:
+        return df.withColumn("_other_pick", F.lit(None).cast("struct<number:string,type:string,source_url:string>"))
+
+    def has_person(x: Column) -> Column:
+        return meta_value(meta, x, "name") != ""
+
+    others = F.col("_others")
+    ranked = df.withColumn("_ranked", F.concat(F.filter(others, has_person), F.filter(others, lambda x: ~has_person(x))))
+    picked = ranked.withColumn(
+        "_pick", F.get(F.filter("_ranked", lambda x: is_callable(x, _other_type(meta, x), blocked, True)), 0))
+    pick = F.col("_pick")
+    typed = picked.withColumn("_other_pick", F.when(pick.isNotNull(), F.struct(
+        pick.alias("number"), _other_type(meta, pick).alias("type"),
+        meta_value(meta, pick, "source_url").alias("source_url"),
+    )))
+    return typed.drop("_ranked", "_pick")
+
+
 def with_selection(df: DataFrame) -> DataFrame:
     """Stage 2: add ``_first_call`` and ``_main_line`` structs (null when there is none)."""
-    blocked, meta = F.col("_blocked"), F.col("_meta")
+    df = with_other_relevant_pick(df)
+    blocked = F.col("_blocked")
     choices = []
     for i in (1, 2, 3):
         _, t, u = _top(i)
@@ -186,20 +219,8 @@ def with_selection(df: DataFrame) -> DataFrame:
     main_url = column_or_null(df, "main_office_source_url")
     main_ok = is_callable(F.col("_n_main"), main_type, blocked, True)
     choices.append(F.when(main_ok, _pick(F.col("_n_main"), main_type, main_url, "main_office")))
-
-    def other_type(x: Column) -> Column:
-        t = meta_value(meta, x, "type")
-        return F.when(t == "", F.lit(OTHER_RELEVANT)).otherwise(t)
-
-    def has_person(x: Column) -> Column:
-        return meta_value(meta, x, "name") != ""
-
-    if "other_relevant_numbers" in df.columns:
-        others = F.col("_others")
-        ranked = F.concat(F.filter(others, has_person), F.filter(others, lambda x: ~has_person(x)))
-        pick = F.get(F.filter(ranked, lambda x: is_callable(x, other_type(x), blocked, True)), 0)
-        choices.append(F.when(pick.isNotNull(),
-                              _pick(pick, other_type(pick), meta_value(meta, pick, "source_url"), "other_relevant")))
+    other = F.col("_other_pick")
+    choices.append(F.when(other.isNotNull(), _pick(other["number"], other["type"], other["source_url"], "other_relevant")))
     for name, source in (("_n_company", "company_phone"), ("_n_phone", "phone_number")):
         n = F.col(name)
         choices.append(F.when(is_callable(n, F.lit(INPUT_BACKUP), blocked, False),
@@ -208,7 +229,7 @@ def with_selection(df: DataFrame) -> DataFrame:
         "*",
         F.coalesce(*choices).alias("_first_call"),
         F.when(main_ok, _pick(F.col("_n_main"), main_type, main_url, "main_office")).alias("_main_line"),
-    )
+    ).drop("_other_pick")
 
 
 def with_top_backup(df: DataFrame) -> DataFrame:

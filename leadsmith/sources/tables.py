@@ -13,23 +13,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from leadsmith.functions.text import null_missing
+from leadsmith.functions.text import MISSING_TOKENS
 
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# The missing-value tokens as a SQL ``IN`` list.
+_TOKENS_SQL = ", ".join(_sql_literal(t) for t in MISSING_TOKENS)
+
+
 def null_missing_tokens(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Null every string cell that is exactly a missing-value token, except in ``keep``."""
-    return df.select(
-        *[
-            null_missing(F.col(f"`{f.name}`")).alias(f.name)
-            if isinstance(f.dataType, StringType) and f.name not in keep
-            else F.col(f"`{f.name}`")
-            for f in df.schema.fields
-        ]
-    )
+    """Null every string cell that is exactly a missing-value token, except in ``keep``.
+
+    The projection is handed to Spark as SQL text in one call: building the same
+    expressions column by column from Python costs thousands of round trips to the JVM
+    for a wide table, for an identical plan.
+    """
+    exprs = []
+    for f in df.schema.fields:
+        name = "`" + f.name.replace("`", "``") + "`"
+        if isinstance(f.dataType, StringType) and f.name not in keep:
+            exprs.append(f"CASE WHEN {name} IN ({_TOKENS_SQL}) THEN NULL ELSE {name} END AS {name}")
+        else:
+            exprs.append(name)
+    return df.selectExpr(*exprs)
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
