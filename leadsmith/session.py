@@ -9,8 +9,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins from runtime sizes and
-# splits skewed join partitions; the session time zone keeps timestamps in UTC.
+# splits skewed join partitions; the session time zone keeps timestamps in UTC. The
+# number-selection projection generates large methods; above 8000 bytes of bytecode the
+# JVM never compiles a method to native code, so such stages run faster when Spark
+# evaluates them without generated code.
 RECOMMENDED_CONF = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
