@@ -109,12 +109,12 @@ def write_review(spark: SparkSession, data_dir: str, out_dir: str, history: str
 
     shared_dir(spark)
     keyed = keyed_leads(_leads(spark, data_dir)).checkpoint()
-    review_from_keyed(keyed).transform(drop_helpers).write.mode("overwrite").parquet(f"{out_dir}/review")
+    review_from_keyed(keyed).transform(drop_helpers).write.mode("errorifexists").parquet(f"{out_dir}/review")
     outcomes = suggest_outcomes(keyed)
     kept = call_list(outcomes.where(F.col("outcome") == KEPT).drop("outcome", "_recommended"))
-    kept.write.mode("overwrite").parquet(f"{out_dir}/suggested")
+    kept.write.mode("errorifexists").parquet(f"{out_dir}/suggested")
     no_phone = call_list(outcomes.where(F.col("outcome") == DROPPED_NO_PHONE).drop("outcome", "_recommended"))
-    no_phone.write.mode("overwrite").parquet(f"{out_dir}/suggested_no_usable_phone")
+    no_phone.write.mode("errorifexists").parquet(f"{out_dir}/suggested_no_usable_phone")
     summary = review_summary_of(keyed)
     if history:
         write_run_summary(spark, summary, history, "generate_review", {"input": data_dir, "output": out_dir})
@@ -164,7 +164,7 @@ def write_applied_review(spark: SparkSession, data_dir: str, out_dir: str, histo
     outcomes = marked_outcomes(_leads(spark, data_dir), _marks(spark, data_dir)).checkpoint()
     for outcome, name in ((KEPT, "final"), (DROPPED_NO_PHONE, "dropped_no_usable_phone")):
         part = call_list(outcomes.where(F.col("outcome") == outcome).drop("outcome", "_recommended"))
-        part.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        part.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
     summary = apply_summary_of(outcomes)
     if history:
         write_run_summary(spark, summary, history, "apply_review", {"input": data_dir, "output": out_dir})

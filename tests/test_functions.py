@@ -13,6 +13,7 @@ from leadsmith.functions.pitch import END_PHRASE, START_PHRASE, dynamic_pitch_te
 from leadsmith.functions.text import is_truthy, strip, text_protect
 from leadsmith.functions.urls import normalize_url
 
+# Made-up phone numbers for the test, spelled the ways lead exports spell them.
 PHONES = [
     # input, strict, lenient, conservative, extracted
     ("0043 1 503 72 440", "+43150372440", "+43150372440", "+43150372440", ["43150372440"]),
@@ -72,6 +73,7 @@ def test_text_helpers(spark):
 
 
 def test_url_and_names(spark):
+    # Made-up company URL and contact names for the test.
     df = spark.createDataFrame([("HTTPS://www.Acme.example/de//", "Muster, Erika"),
                                 ("acme.example", "Dr. Erika von Muster"), (None, "Muster,")], "u string, n string")
     got = df.select(normalize_url("u"), split_name("n")).collect()

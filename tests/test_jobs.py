@@ -98,6 +98,7 @@ def test_ragged_reader(spark, tmp_path):
 
 
 def test_workbook_round_trip(spark, tmp_path):
+    # Made-up numbers and company names for the test.
     data = workbook_bytes(["phone", "name"], [["0049 30 1", "A & B <GmbH>"], [None, "x"]])
     assert list(first_sheet_rows(data)) == [["phone", "name"], ["0049 30 1", "A & B <GmbH>"], [None, "x"]]
     df = spark.createDataFrame([("DE", 0, "+4930", "a"), ("DE", 0, "030", None), ("AT", 0, "+43", "c")],
@@ -109,6 +110,7 @@ def test_workbook_round_trip(spark, tmp_path):
 
 
 def test_rename_merges_colliding_columns(spark):
+    # Made-up company names for the test.
     df = spark.createDataFrame([("  ", "Acme", "x"), ("Beta", "Other", "y"), (None, None, "z")],
                                "company_name string, company string, other string")
     out = rename_by_profile(df, {"CompanyName": ["company_name", "company"]})
@@ -117,6 +119,7 @@ def test_rename_merges_colliding_columns(spark):
 
 
 def test_stitch_counts(spark):
+    # Made-up base rows and report rows for the test.
     base = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id long, url string")
     reports = spark.createDataFrame([(1, "a", "p1"), (2, "a", "p2"), (3, "z", "p3"), (4, None, "p4")],
                                     "row long, url string, pitch string")
