@@ -17,6 +17,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 import zstandard
@@ -25,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadsmith.llm.tables import keep
 from leadsmith.llm.vocabulary import MULTILINGUAL, read_ranks, tokenizer_folder
 from leadsmith.sources.tables import read_raw
 
@@ -33,6 +33,8 @@ from leadsmith.sources.tables import read_raw
 # other signs with one leading space, then white space.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GROUP_WORDS = 1_000_000
+GROUP_LENGTH = 20_000_000
+ENCODED = ["doc_id", "ids"]
 
 
 class Numbers(dict):
@@ -64,7 +66,7 @@ SPLIT = pa.schema([("part", pa.int64()), ("doc_id", pa.int64()), ("numbers", pa.
 def _split(batches: Iterator[pa.RecordBatch], group_words: int) -> Iterator[pa.RecordBatch]:
     """A row for each document, and after each group of documents one with their distinct words."""
     pattern, parts = regex.compile(PRE_TOKENS), count(TaskContext.get().partitionId() << 32)
-    part, numbers = next(parts), Numbers()
+    part, numbers, length = next(parts), Numbers(), 0
 
     def words() -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([{"part": part, "words": list(numbers)}], SPLIT)
@@ -75,26 +77,42 @@ def _split(batches: Iterator[pa.RecordBatch], group_words: int) -> Iterator[pa.R
             used = pattern.findall(text.as_py() or "")
             sequence = np.fromiter(map(numbers.__getitem__, used), dtype=np.int64, count=len(used))
             rows.append({"part": part, "doc_id": doc_id.as_py(), "numbers": _pack(sequence) if used else b""})
-            if len(numbers) >= group_words:
+            length += len(used)
+            if len(numbers) >= group_words or length >= GROUP_LENGTH:
                 yield pa.RecordBatch.from_pylist(rows, SPLIT)
                 yield words()
-                rows, part, numbers = [], next(parts), Numbers()
+                rows, part, numbers, length = [], next(parts), Numbers(), 0
         yield pa.RecordBatch.from_pylist(rows, SPLIT)
     yield words()
 
 
+def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each distinct word of each group, with its number."""
+    for b in batches:
+        for part, words in zip(b.column(0), b.column(3), strict=True):
+            if words.is_valid:
+                n = len(words.values)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(part, n), pa.array(np.arange(n, dtype=np.int32)), words.values], ["part", "number", "word"])
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], group_words: int = GROUP_WORDS) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of the whole text, for every row of ``docs``.
 
     Null and empty texts have no tokens. Repeated rows are encoded one by one, ids may be null
-    or repeat, and further columns are not read. A task
-    starts a new group of documents when theirs have ``group_words`` distinct words, which
-    bounds its memory.
+    or repeat, and further columns are not read. A task starts a new group of documents when
+    theirs have ``group_words`` distinct words, which bounds its memory.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(ranks)
     width = np.dtype("<u2") if max(ranks.values()) < 1 << 16 else np.dtype("<u4")
-    split = keep(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        lambda batches: _split(batches, group_words), "part bigint, doc_id bigint, numbers binary, words array<string>"), "pre-tokens")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    # The more documents a task reads, the fewer words it shares with others.
+    tasks = max(2 * spark.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // 4)
+    # Both uses of this table read the same shuffle files. Nothing is filtered or left out
+    # before they do, or Spark would compute and store them twice.
+    split = texts.coalesce(tasks).mapInArrow(
+        lambda batches: _split(batches, group_words), "part bigint, doc_id bigint, numbers binary, words array<string>").repartition("part")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=shared.value, special_tokens={})
@@ -107,36 +125,23 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], group_words: int = GROUP_WO
                 found.append(ids)
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(found, pa.binary())], ["part", "number", "data"])
 
-    words = split.where("words IS NOT NULL").select("part", F.posexplode("words").alias("number", "word"))
+    words = split.mapInArrow(_explode, "part bigint, number int, word string")
     ids = words.repartition("word").sortWithinPartitions("word").mapInArrow(encoded, "part bigint, number int, data binary")
 
-    def assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, held, table = None, [], None
-        for b in batches:
-            parts, numbers = b.column(0).to_pylist(), b.column(1).to_pylist()
-            doc_ids, lists = [], []
-            for at, number in enumerate(numbers):
-                if parts[at] != part:
-                    part, held, table = parts[at], [], None
-                data = b.column(3)[at].as_py()
-                if number is not None:
-                    held.append(data)
-                    continue
-                if table is None:
-                    lengths = np.fromiter(map(len, held), dtype=np.int64, count=len(held)) // width.itemsize
-                    table = np.frombuffer(b"".join(held), dtype=width).astype(np.int32), lengths.cumsum() - lengths, lengths
-                sequence = _unpack(data)
-                doc_ids.append(b.column(2)[at].as_py())
-                lists.append(table[0][ranges(table[1][sequence], table[2][sequence])])
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
-            flat = np.concatenate([np.empty(0, np.int32), *lists])
-            yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.ListArray.from_arrays(offsets, flat)], ["doc_id", "ids"])
-
-    rows = split.where("words IS NULL").select(
-        "part", F.lit(None).cast("int").alias("number"), "doc_id", F.col("numbers").alias("data"))
-    both = ids.select("part", "number", F.lit(None).cast("bigint").alias("doc_id"), "data").unionByName(rows)
-    together = both.repartition("part").sortWithinPartitions("part", F.col("number").asc_nulls_last())
-    return together.mapInArrow(assembled, "doc_id bigint, ids array<int>")
+    def assembled(rows: pa.Table, ids: pa.Table) -> pa.Table:
+        data = ids.column("data").take(pc.sort_indices(ids.column("number"))).combine_chunks()
+        lengths = pc.binary_length(data).to_numpy().astype(np.int64) // width.itemsize
+        table, starts = np.frombuffer(b"".join(data.to_pylist()), dtype=width).astype(np.int32), lengths.cumsum() - lengths
+        out = []
+        for b in rows.filter(pc.is_null(rows.column("words"))).to_batches(max_chunksize=1000):
+            sequences = [_unpack(n.as_py()) for n in b.column("numbers")]
+            lists = [table[ranges(starts[s], lengths[s])] for s in sequences]
+            offsets = np.cumsum([0, *map(len, lists)]).astype(np.int32)
+            listed = pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *lists]))
+            out.append(pa.RecordBatch.from_arrays([b.column("doc_id"), listed], ENCODED))
+        return pa.Table.from_batches(out, pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))]))
+
+    return split.groupBy("part").cogroup(ids.groupBy("part")).applyInArrow(assembled, "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
