@@ -12,7 +12,8 @@ What is shuffled are distinct words for each group of documents, not every word
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from hashlib import sha256
 from itertools import count
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from leadsmith.llm.vocabulary import MULTILINGUAL, read_ranks, tokenizer_folder
 from leadsmith.sources.tables import read_raw
@@ -34,7 +36,6 @@ from leadsmith.sources.tables import read_raw
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GROUP_WORDS = 1_000_000
 GROUP_LENGTH = 20_000_000
-ENCODED = ["doc_id", "ids"]
 
 
 class Numbers(dict):
@@ -96,12 +97,16 @@ def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     [pa.repeat(part, n), pa.array(np.arange(n, dtype=np.int32)), words.values], ["part", "number", "word"])
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], group_words: int = GROUP_WORDS) -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], group_words: int = GROUP_WORDS,
+           then: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None, schema: str = "doc_id bigint, ids array<int>") -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of the whole text, for every row of ``docs``.
 
     Null and empty texts have no tokens. Repeated rows are encoded one by one, ids may be null
     or repeat, and further columns are not read. A task starts a new group of documents when
     theirs have ``group_words`` distinct words, which bounds its memory.
+
+    ``then`` may turn each batch of the result into something smaller, of the given ``schema``,
+    in the task that made it; the ids then need not leave that task.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(ranks)
@@ -133,15 +138,39 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], group_words: int = GROUP_WO
         lengths = pc.binary_length(data).to_numpy().astype(np.int64) // width.itemsize
         table, starts = np.frombuffer(b"".join(data.to_pylist()), dtype=width).astype(np.int32), lengths.cumsum() - lengths
         out = []
-        for b in rows.filter(pc.is_null(rows.column("words"))).to_batches(max_chunksize=1000):
+        for b in rows.filter(pc.is_null(rows.column("words"))).to_batches(max_chunksize=500):
             sequences = [_unpack(n.as_py()) for n in b.column("numbers")]
             lists = [table[ranges(starts[s], lengths[s])] for s in sequences]
             offsets = np.cumsum([0, *map(len, lists)]).astype(np.int32)
             listed = pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *lists]))
-            out.append(pa.RecordBatch.from_arrays([b.column("doc_id"), listed], ENCODED))
-        return pa.Table.from_batches(out, pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))]))
+            done = pa.RecordBatch.from_arrays([b.column("doc_id"), listed], ["doc_id", "ids"])
+            out.append(then(done) if then else done)
+        return pa.Table.from_batches(out, None if out else to_arrow_schema(T.StructType.fromDDL(schema)))
+
+    return split.groupBy("part").cogroup(ids.groupBy("part")).applyInArrow(assembled, schema)
+
+
+class TokenTable:
+    """What each token id stands for, laid end to end, so that a list of ids is one look-up."""
 
-    return split.groupBy("part").cogroup(ids.groupBy("part")).applyInArrow(assembled, "doc_id bigint, ids array<int>")
+    def __init__(self, entries: list[bytes]) -> None:
+        self.lengths = np.array([len(e) for e in entries])
+        self.starts, self.flat = self.lengths.cumsum() - self.lengths, np.frombuffer(b"".join(entries), dtype=np.uint8)
+
+    def of_ids(self, ids: np.ndarray) -> bytes:
+        return self.flat[ranges(self.starts[ids], self.lengths[ids])].tobytes()
+
+
+def token_bytes(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of each token, by id."""
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
+def id_lists(column: pa.Array) -> Iterator[np.ndarray]:
+    return (np.asarray(x.values) if x.is_valid else np.empty(0, np.int32) for x in column)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -149,18 +178,13 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     The table of token bytes is as large as the vocabulary, so every task joins it in memory.
     """
-    tokens = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
+    shared = encoded.sparkSession.sparkContext.broadcast(token_bytes(ranks))
     others = [f for f in encoded.schema.fields if f.name != "ids"]
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths = np.array([len(t) for t in shared.value])
-        flat, starts = np.frombuffer(b"".join(shared.value), dtype=np.uint8), lengths.cumsum() - lengths
+        tokens = TokenTable(shared.value)
         for b in batches:
-            lists = (np.asarray(x.values) if x.is_valid else np.empty(0, np.int64) for x in b.column(b.num_columns - 1))
-            data = [flat[ranges(starts[x], lengths[x])].tobytes() for x in lists]
+            data = [tokens.of_ids(ids) for ids in id_lists(b.column(b.num_columns - 1))]
             yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(data, pa.binary())], [*b.schema.names[:-1], "data"])
 
     return encoded.select(*[f.name for f in others], "ids").mapInArrow(
@@ -168,10 +192,24 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 
 def encoding_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Token count, digest of the ids and digest of the decoded text for every document."""
-    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
-    counted = encode(docs, ranks).select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), "ids")
-    return decode(counted, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("data", 256).alias("decoded_sha256"))
+    """``doc_id``, ``n_tokens``, and SHA-256 digests of the ids, written as decimals with commas
+    between them, and of the text that the ids decode to."""
+    shared = docs.sparkSession.sparkContext.broadcast(token_bytes(ranks))
+    tables: list[TokenTable] = []  # made once for each worker process
+
+    def digested(b: pa.RecordBatch) -> pa.RecordBatch:
+        if not tables:
+            tables.extend((TokenTable([b"%d," % i for i in range(len(shared.value))]), TokenTable(shared.value)))
+        written, decoded = tables
+        lists = list(id_lists(b.column("ids")))
+        return pa.RecordBatch.from_pydict({
+            "doc_id": b.column("doc_id"),
+            "n_tokens": pa.array([len(ids) for ids in lists], pa.int64()),
+            "ids_sha256": [sha256(written.of_ids(ids)[:-1]).hexdigest() for ids in lists],
+            "decoded_sha256": [sha256(decoded.of_ids(ids)).hexdigest() for ids in lists],
+        })
+
+    return encode(docs, ranks, then=digested, schema="doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pytest
@@ -24,6 +25,13 @@ def test_ids_equal_those_of_the_whole_text(documents, odd_rows, ranks):
     back = word_encoding.decode(encoded, ranks).collect()
     assert sorted((repr(r["doc_id"]), bytes(r["data"]).decode()) for r in back) == sorted((repr(i), t or "") for i, t, *_ in odd_rows)
 
+    for r in word_encoding.encoding_digests(documents(odd_rows), ranks).collect():
+        text = next(t or "" for i, t, *_ in odd_rows if i == r["doc_id"])
+        ids = bpe.encode_ordinary(text)
+        assert r["n_tokens"] == len(ids)
+        assert r["ids_sha256"] == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert r["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+
 
 def test_groups_of_documents_may_be_small(documents, ranks):
     # Enough distinct words to fill one group and start the next.
