@@ -110,6 +110,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], group_words: int = GROUP_WO
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(ranks)
+    result = to_arrow_schema(T.StructType.fromDDL(schema))
     width = np.dtype("<u2") if max(ranks.values()) < 1 << 16 else np.dtype("<u4")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     # The more documents a task reads, the fewer words it shares with others.
@@ -145,7 +146,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], group_words: int = GROUP_WO
             listed = pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *lists]))
             done = pa.RecordBatch.from_arrays([b.column("doc_id"), listed], ["doc_id", "ids"])
             out.append(then(done) if then else done)
-        return pa.Table.from_batches(out, None if out else to_arrow_schema(T.StructType.fromDDL(schema)))
+        return pa.Table.from_batches(out, None if out else result)
 
     return split.groupBy("part").cogroup(ids.groupBy("part")).applyInArrow(assembled, schema)
 
