@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every part."""
-    return word_encoding.encode(docs, read_ranks(os.path.join(tokenizer_folder(), MULTILINGUAL)))
+    """Token ids of every part. Small groups of documents, as a task holds the ids of a group."""
+    return word_encoding.encode(docs, read_ranks(os.path.join(tokenizer_folder(), MULTILINGUAL)), group_words=300_000)
 
 
 STAGES = [

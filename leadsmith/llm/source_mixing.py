@@ -30,6 +30,7 @@ BLOCK_WORDS = 512
 RUN_WORDS = 1 << 20
 SHARD_SLOTS = 4096
 SEED = 11
+BATCH_CHARS = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -160,31 +161,41 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
 
     Parts keep the white space that follows their words, so the parts of a document that is
     taken once add up to its text from its first word on. Documents without words or without an
-    id have no part in it.
+    id have no part in it. Ids must be unique: rows that share one cannot be told apart.
     """
     uses = mix.pieces.join(mix.slots, ["source_no", "block"]).groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("from_word", "to_word", "shard", "slot"))).alias("_uses"))
-    own = [f for f in docs.schema.fields if f.name not in ("shard", "slot")]
-    schema = T.StructType([*own, T.StructField("shard", T.LongType()), T.StructField("slot", T.LongType())])
-    at, has_length = [f.name for f in own].index("text"), "n_chars" in docs.columns
+    own = [f for f in docs.schema.fields if f.name not in ("shard", "slot", "text")]
+    text_type = docs.schema["text"]
+    schema = T.StructType([*own, text_type, T.StructField("shard", T.LongType()), T.StructField("slot", T.LongType())])
     word = re.compile(WORD)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for i in range(b.num_rows):  # a document at a time, so that long ones do not add up
-                text, uses_of = b.column(at)[i].as_py() or "", b.column(b.num_columns - 1)[i].as_py()
+            rows: list[tuple[int, str, int, int]] = []
+            size = 0
+
+            def finished() -> pa.RecordBatch:
+                row, text, shard, slot = (list(x) for x in zip(*rows, strict=True))
+                columns = {f.name: b.column(k).take(pa.array(row)) for k, f in enumerate(own)}
+                if "n_chars" in columns:
+                    columns["n_chars"] = pa.array([len(t) for t in text]).cast(columns["n_chars"].type)
+                return pa.RecordBatch.from_pydict(columns | {"text": pa.array(text), "shard": pa.array(shard), "slot": pa.array(slot)})
+
+            for i, (whole, parts) in enumerate(zip(b.column("_text"), b.column("_uses"), strict=True)):
+                text = whole.as_py() or ""
                 starts = [m.start() for m in word.finditer(text)] + [len(text)]
-                parts = [text[starts[min(u["from_word"], len(starts) - 1)]:starts[min(u["to_word"], len(starts) - 1)]] for u in uses_of]
-                row = b.slice(i, 1).take(pa.array([0] * len(parts)))
-                columns = {f.name: row.column(k) for k, f in enumerate(own)}
-                columns["text"] = pa.array(parts, b.schema.field(at).type)
-                if has_length:
-                    columns["n_chars"] = pa.array([len(p) for p in parts], columns["n_chars"].type)
-                for name in ("shard", "slot"):
-                    columns[name] = pa.array([u[name] for u in uses_of], pa.int64())
-                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
-
-    return docs.select(*[f.name for f in own], F.col("doc_id").alias("_id")).join(
+                for use in parts.as_py():
+                    rows.append((i, text[starts[use["from_word"]]:starts[use["to_word"]]], use["shard"], use["slot"]))
+                    size += len(rows[-1][1])
+                    if size >= BATCH_CHARS:
+                        yield finished()
+                        rows.clear()
+                        size = 0
+            if rows:
+                yield finished()
+
+    return docs.select(*[f.name for f in own], F.col("text").alias("_text"), F.col("doc_id").alias("_id")).join(
         uses.withColumnRenamed("doc_id", "_id"), "_id").drop("_id").mapInArrow(cut, schema)
 
 

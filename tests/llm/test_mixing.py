@@ -51,7 +51,7 @@ def test_parts_hold_the_words_that_were_counted(documents):
     mix = source_mixing.plan_mix(docs, block_words=64)
     want = {r["doc_id"]: r["taken"] for r in source_mixing.words_taken(mix).collect() if r["taken"]}
     parts = source_mixing.mixed_texts(docs, mix)
-    assert [c for c in parts.columns if c not in ("shard", "slot")] == [c for c in docs.columns if c != "shard"]
+    assert sorted(parts.columns) == sorted({*docs.columns, "shard", "slot"})
     words = Counter()
     for r in parts.collect():
         words[r["doc_id"]] += len(re.findall(source_mixing.WORD, r["text"]))
