@@ -28,6 +28,7 @@ from leadsmith.sources.tables import read_raw
 
 SLOTS = 1 << 18
 STEM_LENGTHS = (4, 5)
+HASHED_AT_ONCE = 500
 NOT_WORD = r"[^\pL\pN_]+"
 
 
@@ -102,8 +103,11 @@ def fit(texts: list[str], labels: list[int], rank: int = 4, epochs: int = 20, ba
     bias = float(np.log(share / (1 - share)))
     if len(set(labels)) < 2:
         return FactorizationMachine(bias, weights, np.zeros((SLOTS, rank)), np.zeros(SLOTS, dtype=bool))
-    owner, slots = term_slots(pa.array(texts))
-    rows = np.split(slots, np.searchsorted(owner, np.arange(1, len(texts))))
+    rows: list[np.ndarray] = []
+    for start in range(0, len(texts), HASHED_AT_ONCE):
+        part = pa.array(texts[start:start + HASHED_AT_ONCE])
+        owner, slots = term_slots(part)
+        rows.extend(np.split(slots.astype(np.int32), np.searchsorted(owner, np.arange(1, len(part)))))
     used = telling_slots(rows, y)
     rows = [r[used[r]] for r in rows]
     seen_w, seen_f, seen_b = np.full(SLOTS, 1e-6), np.full((SLOTS, rank), 1e-6), 1e-6
