@@ -33,16 +33,17 @@ _ANY_EXP_FLOAT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+$"
 
 
 def _float_to_integer_text(s: Column) -> Column:
-    """The truncated integer of a float literal as plain digits; null if out of range."""
-    return s.try_cast("double").try_cast("bigint").cast("string")
+    """The truncated integer of a float literal as plain digits; null above 38 digits."""
+    number = s.try_cast("double")  # beyond 64 bits a double has no fraction left to truncate
+    return F.coalesce(number.try_cast("bigint").cast("string"), number.try_cast("decimal(38,0)").cast("string"))
 
 
 def repair_scientific(s: Column | str, any_exponent: bool = False) -> Column:
     """Undo spreadsheet damage: ``4.93055501E+10`` becomes ``49305550100``.
 
     By default only text with ``E+``/``E-`` is repaired; ``any_exponent`` also accepts
-    ``e10`` without a sign. Text that does not parse, or whose integer does not fit in
-    64 bits, is returned unchanged.
+    ``e10`` without a sign. Text that does not parse, or whose integer has more
+    than 38 digits, is returned unchanged.
     """
     s = col(s)
     pattern = _ANY_EXP_FLOAT if any_exponent else _SCI_FLOAT
@@ -131,10 +132,16 @@ def phone_as_integer(c: Column | str) -> Column:
     the result has no ``+``, no leading zeros and no ``.0``.
     """
     s = strip(col(c))
-    number = F.when(s.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), s)
-    d = number.try_cast("decimal(38,8)")
-    integral = d == F.floor(d)
-    return F.coalesce(F.when(integral, d.cast("decimal(38,0)").cast("string")), F.lit(""))
+    # Worked out on the digits, so that neither long numbers nor small fractions are rounded.
+    shape = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]{1,3}))?$"
+    sign, whole, fraction, exponent = (F.regexp_extract(s, shape, n) for n in range(1, 5))
+    digits = F.concat(whole, fraction)
+    point = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    before = F.substring(F.rpad(digits, F.greatest(point, F.lit(0)), F.lit("0")), F.lit(1), F.greatest(point, F.lit(0)))
+    after = F.substring(digits, F.greatest(point, F.lit(0)) + 1, F.length(digits))
+    plain = F.regexp_replace(before, "^0+", "")
+    signed = F.when(plain == "", F.lit("0")).otherwise(F.concat(F.when(sign == "-", "-").otherwise(""), plain))
+    return F.coalesce(F.when(s.rlike(shape) & (digits != "") & after.rlike("^0*$"), signed), F.lit(""))
 
 
 # Extension markers removed before scanning a cell for numbers.

@@ -1,19 +1,17 @@
 """Deduplication on exact keys, with file order deciding which row survives.
 
 Design for skew: one key can hold a large share of all rows (a big company, or every
-row without a URL). Nothing here puts a whole key group into one window partition.
-Survivors are found with a grouped ``min`` of the ordering column, which Spark
-pre-aggregates on the map side, and rows are then matched back on the ordering
-column itself, which is unique. Only the jobs that must report a group's first row
-on every duplicate join back on the key; adaptive execution splits skewed partitions
-of that join.
+row without a URL). Where only first rows are wanted, a window keeps rank 1; Spark then
+drops all but one row per key in each task before the shuffle. The jobs that log
+duplicates find first rows with a grouped ``min`` and join back, on the unique ordering
+column or on the key; adaptive execution splits skewed partitions of that join.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,8 +27,8 @@ def first_per_key(df: DataFrame, keys: list[str], order: str = "seq", out: str =
 
 def dedupe_first(df: DataFrame, keys: list[str], order: str = "seq") -> DataFrame:
     """Keep the first row (lowest ``order``) per exact key; all-null keys form one group."""
-    firsts = first_per_key(df, keys, order).select(F.col("_first").alias(order))
-    return df.join(firsts, on=order, how="left_semi")
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return df.withColumn("_rank", first).where("_rank = 1").drop("_rank")
 
 
 def duplicate_rows(df: DataFrame, keys: list[str], order: str = "seq") -> DataFrame:

@@ -6,7 +6,9 @@ large share of the table. :func:`positions_within` numbers rows the way a distri
 ``zipWithIndex`` does instead:
 
 1. range-partition the rows by ``(group, order)`` and sort each partition, so every task
-   holds contiguous sorted slices and a large group is spread over many tasks;
+   holds contiguous sorted slices and a large group is spread over many tasks. The slices
+   are checkpointed: Spark samples the range boundaries anew whenever it computes them, and
+   the counts and rows below must come from the same slices;
 2. tag rows with ``monotonically_increasing_id``, which counts up by one per row inside a
    partition, so a row's index inside its slice is its id minus the slice's smallest id;
 3. count rows per ``(task, group)`` slice - at most tasks x groups rows - and turn the
@@ -21,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadsmith.session import shared_dir
+
 
 def positions_within(df: DataFrame, group: str, order: str, out: str = "position",
                      partitions: int | None = None) -> DataFrame:
@@ -29,12 +33,14 @@ def positions_within(df: DataFrame, group: str, order: str, out: str = "position
     ``order`` must be unique within a group. ``partitions`` defaults to the session's
     shuffle partition count.
     """
+    shared_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = (
         df.repartitionByRange(n, F.col(group), F.col(order))
         .sortWithinPartitions(group, order)
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint()
     )
     counts = sliced.groupBy(group, "_slice").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first_mid"))
     before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

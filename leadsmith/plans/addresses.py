@@ -118,6 +118,16 @@ def fill_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("row_no", "company_name")
 
 
+def company_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, names filled from the URL, and names still missing."""
+    filled = fill_names(_addresses(spark, data_dir), read_raw(spark, data_dir, "public_suffixes"))
+    return filled.agg(
+        F.count("*").alias("rows"),
+        F.count_if("name_filled").alias("names_filled"),
+        F.count_if(name_is_missing("company_name") & ~F.col("name_filled")).alias("names_still_missing"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # The same results stated in DuckDB SQL, for cross-checking the Spark plans.
 

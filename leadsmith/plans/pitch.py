@@ -37,7 +37,7 @@ def extract_pitch_fields(df: DataFrame, pitch: str = "sales_pitch") -> DataFrame
     todo = F.col("dynamic_pitch_text").isNull() | (F.col("dynamic_pitch_text") == "") \
         if "dynamic_pitch_text" in df.columns else F.lit(True)
     old_text = F.col("dynamic_pitch_text") if "dynamic_pitch_text" in df.columns else F.lit(None).cast("string")
-    old_count = F.col("lead_count") if "lead_count" in df.columns else F.lit(None).cast("bigint")
+    old_count = F.col("lead_count").try_cast("bigint") if "lead_count" in df.columns else F.lit(None).cast("bigint")
     return df.withColumns({
         "dynamic_pitch_text": F.when(todo, dynamic_pitch_text(text)).otherwise(old_text),
         "lead_count": F.when(todo, lead_count_int(text)).otherwise(old_count),
@@ -130,7 +130,7 @@ def ingest_leads(raw: DataFrame) -> DataFrame:
     """Raw export rows as the lead table: missing-value tokens become null, nothing else
     changes; the identity columns must exist."""
     require_columns(raw, IDENTITY_COLUMNS, "lead export")
-    return null_missing_tokens(raw)
+    return null_missing_tokens(raw, keep=("source_file",))
 
 
 def ingest_lead_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +177,7 @@ LEAD_TEXT_COLUMNS = [
     "reasoning", "short_german_description", "matched_golden_partner", "match_reasoning",
 ]
 
-LEAD_TABLE_SQL = sqlparts.select_nulled("stitched_leads", ["seq", "exported_at"], LEAD_TEXT_COLUMNS)
+LEAD_TABLE_SQL = sqlparts.select_nulled("stitched_leads", ["seq", "exported_at", "source_file"], LEAD_TEXT_COLUMNS[1:])
 
 _PITCH_TEXT_SQL, _PITCH_COUNT_SQL = sqlparts.pitch_fields("sales_pitch")
 

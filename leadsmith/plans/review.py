@@ -25,7 +25,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadsmith.functions.phones import phone_lenient
 from leadsmith.functions.text import is_blank, strip
+from leadsmith.functions.urls import normalize_company, normalize_url
+from leadsmith.operators.components import connected_components
 from leadsmith.operators import lookups
 from leadsmith.operators.ordering import positions_within
 from leadsmith.operators.review import (
@@ -39,8 +42,9 @@ from leadsmith.operators.review import (
     keyed_leads,
     lead_dedupe_key,
     review_from_keyed,
-    review_table,
+    scored_leads,
     suggest_outcomes,
+    with_group_facts,
     with_marks,
 )
 from leadsmith.operators.selection import (
@@ -74,11 +78,11 @@ def _marks(spark: SparkSession, data_dir: str) -> DataFrame:
 # Review without marks.
 
 def generate_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review_table(_leads(spark, data_dir)).select(*REVIEW_COLUMNS)
+    return with_group_facts(scored_leads(_leads(spark, data_dir))).select(*REVIEW_COLUMNS)
 
 
 def suggest_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return suggest_outcomes(keyed_leads(_leads(spark, data_dir))).select("seq", "outcome")
+    return suggest_outcomes(scored_leads(_leads(spark, data_dir))).select("seq", "outcome")
 
 
 def review_summary_of(keyed: DataFrame) -> DataFrame:
@@ -130,8 +134,14 @@ def marked_outcomes(leads: DataFrame, marks: DataFrame) -> DataFrame:
     return apply_outcomes(with_marks(keyed_leads(leads), marks))
 
 
+def row_outcomes(leads: DataFrame, marks: DataFrame) -> DataFrame:
+    """``seq`` and ``outcome`` of every lead after marks."""
+    require_columns(marks, ["seq"], "review marks")
+    return apply_outcomes(with_marks(scored_leads(leads), marks)).select("seq", "outcome")
+
+
 def apply_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marked_outcomes(_leads(spark, data_dir), _marks(spark, data_dir)).select("seq", "outcome")
+    return row_outcomes(_leads(spark, data_dir), _marks(spark, data_dir))
 
 
 def apply_summary_of(outcomes: DataFrame) -> DataFrame:
@@ -146,13 +156,48 @@ def apply_summary_of(outcomes: DataFrame) -> DataFrame:
 
 
 def apply_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return apply_summary_of(marked_outcomes(_leads(spark, data_dir), _marks(spark, data_dir)))
+    return apply_summary_of(row_outcomes(_leads(spark, data_dir), _marks(spark, data_dir)))
 
 
 def final_call_list(leads: DataFrame, marks: DataFrame) -> DataFrame:
     """Kept rows after marks, with the operational columns and without review columns."""
-    outcomes = marked_outcomes(leads, marks)
-    return call_list(outcomes.where(F.col("outcome") == KEPT).drop("outcome", "_recommended"))
+    return call_list(select_numbers(kept_leads(leads, marks)))
+
+
+def kept_leads(leads: DataFrame, marks: DataFrame) -> DataFrame:
+    """The lead rows kept after marks, with their own columns."""
+    kept = row_outcomes(leads, marks).where(F.col("outcome") == KEPT).select("seq")
+    return leads.join(kept, "seq", "left_semi")
+
+
+def screen_numbers(leads: DataFrame, marks: DataFrame, suppressed: DataFrame) -> DataFrame:
+    """For every kept lead, whether a do-not-contact list blocks it by URL or by a number that
+    would be dialled. Empty URLs and numbers never match; repeated suppressed rows do not matter."""
+    selected = select_numbers(kept_leads(leads, marks))
+    url = F.substring_index(lead_dedupe_key(selected), "||", -1)
+    numbers = ("first_call_number", "main_line_backup_number", "backup_number_if_mainline_top1")
+    rows = selected.select("seq", url.alias("_url"), *operational_columns(selected)).select(
+        "seq", "_url", F.array(*[F.regexp_replace(F.coalesce(c, F.lit("")), "^'", "") for c in numbers]).alias("_numbers"))
+    urls = suppressed.select(normalize_url("url").alias("_url")).where("_url != ''").distinct()
+    blocked_numbers = suppressed.select(phone_lenient("number").alias("_number")).where("_number != ''").distinct()
+    by_url = rows.join(urls, "_url", "left_semi").select("seq", F.lit(True).alias("url_blocked"))
+    dialled = rows.select("seq", F.explode(F.array_distinct("_numbers")).alias("_number"))
+    by_number = dialled.join(blocked_numbers, "_number", "left_semi").select("seq", F.lit(True).alias("number_blocked")).distinct()
+    joined = rows.select("seq").join(by_url, "seq", "left").join(by_number, "seq", "left")
+    return joined.select("seq", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("url_blocked", "number_blocked")]).withColumn(
+        "blocked", F.col("url_blocked") | F.col("number_blocked"))
+
+
+def screen_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screen_numbers(_leads(spark, data_dir), _marks(spark, data_dir), read_table(spark, data_dir, "suppression_list"))
+
+
+def write_screened_call_list(leads: DataFrame, marks: DataFrame, suppressed: DataFrame, out_dir: str) -> None:
+    """Write the final call list without blocked leads, and the blocked ones as an audit table."""
+    shared_dir(leads.sparkSession)
+    screened = screen_numbers(leads, marks, suppressed).checkpoint()
+    leads.join(screened.where("NOT blocked").select("seq"), "seq", "left_semi").write.parquet(f"{out_dir}/call_list")
+    leads.join(screened.where("blocked"), "seq").write.parquet(f"{out_dir}/blocked")
 
 
 def write_applied_review(spark: SparkSession, data_dir: str, out_dir: str, history: str | None = None) -> DataFrame:
@@ -240,6 +285,29 @@ def latest_row_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(_leads(spark, data_dir))
 
 
+def companies(leads: DataFrame) -> DataFrame:
+    """``company_id`` (lowest ``seq``) and ``company_rows`` for every lead row.
+
+    Rows belong together if they share a name or a URL, or are connected by a chain of such
+    rows. Each name and URL is linked to its first row only, so a frequent one adds as many
+    links as it has rows, not as many as it has pairs.
+    """
+    keys = [F.concat(F.lit("name:"), normalize_company("company_name")),
+            *[F.concat(F.lit("url:"), normalize_url(c)) for c in ("canonical_entry_url", "given_url")]]
+    named = leads.select("seq", F.explode(F.array_distinct(F.array(*keys))).alias("_key")).where(~F.col("_key").isin("name:", "url:"))
+    firsts = named.groupBy("_key").agg(F.min("seq").alias("_first")).withColumnRenamed("_key", "_own")
+    links = named.join(firsts, F.col("_key").eqNullSafe(F.col("_own"))).where("seq != _first").select("seq", "_first")
+    found = connected_components(links)
+    rows = leads.select("seq").join(found, F.col("seq") == F.col("node"), "left").select(
+        "seq", F.coalesce("component", "seq").alias("company_id"))
+    sizes = rows.groupBy("company_id").agg(F.count("*").alias("company_rows")).withColumnRenamed("company_id", "_id")
+    return rows.join(sizes, F.col("company_id").eqNullSafe(F.col("_id"))).select("seq", "company_id", "company_rows")
+
+
+def resolve_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return companies(_leads(spark, data_dir))
+
+
 def largest_groups(leads: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` keys with the most rows; ties broken by key ascending."""
     counts = leads.groupBy(lead_dedupe_key(leads).alias("dedupe_key")).agg(F.count("*").alias("rows"))
