@@ -18,9 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Partner vocabularies up to this many terms are shipped to every task for the lead-side
-# filter; larger ones are joined with a shuffle.
-VOCABULARY_BROADCAST_LIMIT = 2_000_000
+# Partner lists with up to this many (term, partner) weights, some megabytes, are shipped to
+# every task, so that no frequent term gathers its rows in one; larger lists are shuffled.
+BROADCAST_WEIGHTS = 100_000
 
 
 def terms(text: Column) -> Column:
@@ -47,12 +47,12 @@ def shortlist(leads: DataFrame, lead_id: str, lead_text: Column, partners: DataF
     df = pdocs.select("_pid", F.explode(F.array_distinct(terms(F.col("_text")))).alias("term")) \
         .groupBy("term").agg(F.count("*").alias("df"))
     idf = df.select("term", (F.log(F.lit(1 + n) / (1 + F.col("df"))) + 1).alias("idf"))
-    vocabulary_size = idf.count()
-    vocab = F.broadcast(idf) if vocabulary_size <= VOCABULARY_BROADCAST_LIMIT else idf
-    p = _unit_weights(pdocs, "_pid", vocab)
+    small = (df.agg(F.sum("df")).first()[0] or 0) <= BROADCAST_WEIGHTS
+    vocab = F.broadcast(idf) if small else idf
+    p = _unit_weights(pdocs, "_pid", vocab).withColumnRenamed("w", "_pw")
     ldocs = leads.select(F.col(lead_id).alias("_lid"), lead_text.alias("_text"))
     lw = _unit_weights(ldocs, "_lid", vocab)
-    scores = lw.join(p.withColumnRenamed("w", "_pw"), "term").groupBy("_lid", "_pid").agg(
+    scores = lw.join(F.broadcast(p) if small else p, "term").groupBy("_lid", "_pid").agg(
         F.sum(F.col("w") * F.col("_pw")).alias("score"))
     rank = F.row_number().over(Window.partitionBy("_lid").orderBy(F.desc("score"), F.asc("_pid")))
     top = scores.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -28,7 +28,9 @@ def stitch_reports(base: DataFrame, base_key: Column, reports: DataFrame, report
     latest = with_key.groupBy("_key").agg(
         F.max_by(F.struct(*fields), "_order").alias("_r"), F.count("*").alias("_report_rows"))
     keyed_base = base.withColumn("_key", F.when(~is_blank(base_key), base_key))
-    stitched = keyed_base.join(latest, "_key", "left").select(
+    # Comparing null-safely gives the join a shuffle of its own, which Spark splits at frequent keys.
+    reported = latest.withColumnRenamed("_key", "_report_key")
+    stitched = keyed_base.join(reported, keyed_base["_key"].eqNullSafe(reported["_report_key"]), "left").select(
         *[F.col(f"`{c}`") for c in base.columns if c not in fields],
         *[F.col("_r")[f].alias(f) for f in fields],
         F.col("_r").isNotNull().alias("_matched"),

@@ -5,7 +5,7 @@ first sheet's cell values on read, and one sheet of text cells on write - enough
 call sheets that open with phone numbers intact (stored as text, never as numbers).
 
 * :func:`read_workbooks` scans a folder with the ``binaryFile`` source and decodes each
-  workbook on the executors with ``mapInPandas``; a workbook is one record, so the work
+  workbook on the executors with ``mapInArrow``; a workbook is one record, so the work
   spreads over as many tasks as there are files, and memory per task is bounded by one
   sheet (at most 1,048,576 rows).
 * :func:`write_workbooks` groups rows by the chosen columns and a chunk number with
@@ -26,6 +26,7 @@ from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,40 +156,33 @@ def first_sheet_rows(data: bytes) -> Iterator[list[str | None]]:
                     el.clear()
 
 
-def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            rows = list(first_sheet_rows(bytes(content)))
-            yield pd.DataFrame({"path": path, "row": range(len(rows)), "cells": rows})
+def workbook_records(files: DataFrame) -> DataFrame:
+    """``file_id``, ``record_no`` and ``cells`` (by the header row) of each workbook's first sheet.
 
+    ``files`` has ``file_id`` and ``content``. Each workbook is parsed by its own header.
+    """
+    kind = files.schema["file_id"].dataType.simpleString()
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for file_id, content in zip(b.column(0), b.column(1), strict=True):
+                rows = first_sheet_rows(content.as_py())
+                header = [name if name is not None else f"column_{i}" for i, name in enumerate(next(rows, []))]
+                cells = [list(zip(header, row + [None] * (len(header) - len(row)), strict=False)) for row in rows]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(file_id, len(cells)), pa.array(range(1, len(cells) + 1), pa.int64()),
+                     pa.array(cells, pa.map_(pa.string(), pa.string()))], ["file_id", "record_no", "cells"])
+
+    return files.select("file_id", "content").mapInArrow(decoded, f"file_id {kind}, record_no bigint, cells map<string, string>")
 
-def read_workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, row, cells)`` for every row of the first sheet of each workbook."""
+
+def read_workbooks(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """``columns`` of the first sheet of every workbook in ``folder``, as text, with
+    ``source_path`` and ``source_row``; a column that a workbook lacks is null."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xls[xm]").load(folder)
-    return files.select("path", "content").mapInPandas(_decode, "path string, row long, cells array<string>")
-
-
-def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every workbook's first sheet as text columns named by its header row, plus
-    ``source_path`` and ``source_row``. Files with different headers are unioned by
-    name; the distinct headers (one short row per header) are read to name the columns."""
-    cells = read_workbook_cells(spark, folder).persist()
-    headers = [r[0] for r in cells.where("row = 0").select("cells").distinct().collect()]
-    parts = []
-    for header in headers:
-        names = [h if h is not None else f"column_{i}" for i, h in enumerate(header)]
-        files = cells.where(F.col("row") == 0).where(F.col("cells").eqNullSafe(F.array(*[F.lit(h).cast("string") for h in header])))
-        body = cells.where("row > 0").join(files.select("path"), "path", "left_semi")
-        parts.append(body.select(
-            F.col("path").alias("source_path"), F.col("row").alias("source_row"),
-            *[F.get(F.col("cells"), i).alias(n) for i, n in enumerate(names)],
-        ))
-    if not parts:
-        return spark.createDataFrame([], "source_path string, source_row long")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    records = workbook_records(files.select(F.col("path").alias("file_id"), "content"))
+    return records.select(F.col("file_id").alias("source_path"), F.col("record_no").alias("source_row"),
+                          *[F.try_element_at("cells", F.lit(c)).alias(c) for c in columns])
 
 
 def write_workbooks(df: DataFrame, out_dir: str, by: list[str], chunk: str, columns: list[str]) -> DataFrame:
@@ -203,6 +197,8 @@ def write_workbooks(df: DataFrame, out_dir: str, by: list[str], chunk: str, colu
     key_schema = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) >= SHEET_ROWS:
+            raise ValueError(f"{len(pdf)} rows do not fit on a sheet; cut the group into chunks")
         if order:
             pdf = pdf.sort_values(order)
         first = pdf.iloc[0]

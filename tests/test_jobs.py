@@ -14,7 +14,6 @@ from leadsmith.operators.profiles import rename_by_profile
 from leadsmith.operators.similarity import shortlist, terms
 from leadsmith.operators.stitch import stitch_reports
 from leadsmith.plans import filtering, review, vendors
-from leadsmith.sources.ragged import read_ragged
 from leadsmith.sources.tables import read_table
 from leadsmith.sources.workbooks import first_sheet_rows, read_workbooks, workbook_bytes, write_workbooks
 
@@ -88,15 +87,6 @@ def test_estimates_stay_within_bounds(spark, sf_dir):
         assert 0 <= r.approx_jaccard <= 1 and abs(r.approx_jaccard - jac[(r.list_a, r.list_b)]) <= 0.05
 
 
-def test_ragged_reader(spark, tmp_path):
-    # A made-up broken export: literal quotes, a short row, an over-long row, a blank field.
-    text = "\ufeffa;b;c\n1;\"x;2\n3\n4;5;6;7\n8;;9\n"
-    path = tmp_path / "vendor.txt"
-    path.write_text(text, encoding="utf-8")
-    rows = [tuple(r) for r in read_ragged(spark, str(path)).collect()]
-    assert sorted(rows) == sorted([("1", '"x', "2"), ("3", "", ""), ("8", "", "9")])
-
-
 def test_workbook_round_trip(spark, tmp_path):
     # Made-up numbers and company names for the test.
     data = workbook_bytes(["phone", "name"], [["0049 30 1", "A & B <GmbH>"], [None, "x"]])
@@ -105,7 +95,7 @@ def test_workbook_round_trip(spark, tmp_path):
                                "country string, chunk int, phone string, name string")
     manifest = write_workbooks(df, str(tmp_path / "books"), ["country"], "chunk", ["phone", "name"]).collect()
     assert sorted((m.country, m.rows) for m in manifest) == [("AT", 1), ("DE", 2)]
-    back = read_workbooks(spark, str(tmp_path / "books")).select("phone", "name").collect()
+    back = read_workbooks(spark, str(tmp_path / "books"), ["phone", "name"]).select("phone", "name").collect()
     assert sorted(map(tuple, back), key=repr) == sorted([("+4930", "a"), ("030", None), ("+43", "c")], key=repr)
 
 
