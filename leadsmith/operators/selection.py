@@ -251,6 +251,32 @@ def select_numbers(df: DataFrame) -> DataFrame:
     return with_top_backup(with_selection(with_candidates(df)))
 
 
+def with_call_flags(df: DataFrame) -> DataFrame:
+    """Add ``_first_call`` and ``_main_line``: true where :func:`select_numbers` finds one, else null.
+
+    Whether there is a number at all does not depend on the order of candidates. So the costly
+    ones, the other relevant numbers with their metadata, are parsed only where all others fail.
+    """
+    names = {"_n_top1": "top_number_1", "_n_top2": "top_number_2", "_n_top3": "top_number_3", "_n_main": "main_office_number",
+             "_n_company": "company_phone", "_n_phone": "phone_number"}
+    numbers = df.select("*", *[phone_lenient(column_or_null(df, c)).alias(n) for n, c in names.items()],
+                        parse_number_list(column_or_null(df, "suspected_other_org_numbers")).alias("_blocked"))
+    blocked = F.col("_blocked")
+    main_ok = is_callable(F.col("_n_main"), column_or_null(df, "main_office_type"), blocked, True)
+    found = F.when(main_ok, True)
+    for i in (1, 2, 3):
+        found = found.when(is_callable(F.col(f"_n_top{i}"), column_or_null(df, f"top_type_{i}"), blocked, True), True)
+    for n in ("_n_company", "_n_phone"):
+        found = found.when(is_callable(F.col(n), F.lit(INPUT_BACKUP), blocked, False), True)
+    if "other_relevant_numbers" in df.columns:
+        others = parse_number_list(F.col("other_relevant_numbers"))
+        # The one-element array holds the parsed metadata, so that it is parsed once per row.
+        in_others = F.transform(F.array(metadata_entries(df)), lambda meta: F.exists(
+            others, lambda x: is_callable(x, _other_type(meta, x), blocked, True)))
+        found = found.when(F.get(in_others, 0), True)
+    return numbers.withColumns({"_first_call": found, "_main_line": F.when(main_ok, True)}).drop(*names, "_blocked")
+
+
 def score(df: DataFrame) -> Column:
     """Duplicate-group score: 100 for a first call, 50 for a main line, 10 unless the
     pitch is empty or whitespace (a missing pitch earns the 10)."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leadsmith.operators.ordering import positions_within
 from leadsmith.operators.profiles import rename_by_profile
+from leadsmith.operators.selection import select_numbers, with_call_flags
 from leadsmith.operators.similarity import shortlist, terms
 from leadsmith.operators.stitch import stitch_reports
 from leadsmith.plans import filtering, review, vendors
@@ -45,6 +46,14 @@ def test_apply_without_marks_equals_suggestion(spark, sf_dir):
     assert applied.exceptAll(suggested).count() == 0 and suggested.exceptAll(applied).count() == 0
 
 
+def test_call_flags_equal_the_selection(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        leads = read_table(spark, os.path.join(data_root, folder), "stitched_leads")
+        flags = [F.col(c).isNotNull().alias(c) for c in ("_first_call", "_main_line")]
+        quick, full = with_call_flags(leads).select("seq", *flags), select_numbers(leads).select("seq", *flags)
+        assert quick.exceptAll(full).count() == 0 and full.exceptAll(quick).count() == 0
+
+
 def test_call_sheet_manifest_adds_up(spark, sf_dir):
     manifest = review.write_call_sheets(spark, sf_dir)
     final_rows = review.apply_summary(spark, sf_dir).first().final_rows
