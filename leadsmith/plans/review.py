@@ -32,8 +32,6 @@ from leadsmith.operators.components import connected_components
 from leadsmith.operators import lookups
 from leadsmith.operators.ordering import positions_within
 from leadsmith.operators.review import (
-    DROPPED,
-    DROPPED_DUPLICATE,
     DROPPED_NO_PHONE,
     KEPT,
     apply_outcomes,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from leadsmith.functions.lists import parse_number_list
 from leadsmith.functions.names import split_name
