@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from leadsmith.functions.text import is_blank, strip
 from leadsmith.functions.urls import with_base_domain
 from leadsmith.operators import dedupe, lookups
-from leadsmith.operators.audit import row_counts
 from leadsmith.plans import sqlparts
+from leadsmith.sources.sinks import write_unless_empty
 from leadsmith.sources.tables import read_raw, read_table
 
 ADDRESS_COLUMNS = ["row_no", "company_name", "url", "number"]
@@ -38,6 +38,18 @@ def dedupe_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.dedupe_first(_addresses(spark, data_dir), ["url"], "row_no")
 
 
+def write_deduplicated_list(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the first row of each URL and, if there are any, the removed rows as a log.
+    Returns the rows in, kept and removed."""
+    addresses = _addresses(spark, data_dir)
+    dedupe_list(spark, data_dir).write.mode("errorifexists").parquet(f"{out_dir}/kept")
+    removed = dedupe.duplicate_rows(addresses, ["url"], "row_no")
+    write_unless_empty(removed, f"{out_dir}/removed_duplicates")
+    surplus = dedupe.duplicate_profile(addresses, {"url": ["url"]})
+    return surplus.select(F.col("rows").alias("rows_in"), (F.col("rows") - F.col("surplus_rows")).alias("rows_kept"),
+                          F.col("surplus_rows").alias("rows_removed"))
+
+
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     dups = dedupe.duplicate_rows(_addresses(spark, data_dir), ["url"], "row_no")
     return dups.select("row_no", "url", "first_row_no")
@@ -70,33 +82,41 @@ def suppress_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return _suppression(spark, data_dir)[0]
 
 
+def write_suppressed_list(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the rows that suppression keeps and, if there are any, the removed rows as an
+    audit table. Returns the counters of :func:`suppression_summary`."""
+    kept, removed = _suppression(spark, data_dir)
+    kept.write.mode("errorifexists").parquet(f"{out_dir}/kept")
+    write_unless_empty(removed, f"{out_dir}/suppressed")
+    return suppression_summary(spark, data_dir)
+
+
 def suppression_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _suppression(spark, data_dir)[1].select("row_no", "url")
 
 
-def suppression_summary_of(mine: DataFrame, other: DataFrame, key: str, order: str) -> DataFrame:
-    """Rows in, internal duplicates on each side, rows kept and removed, in one row."""
-    kept, removed = lookups.suppress(mine, other, key, order)
-    counts = row_counts(
-        rows_in=mine,
-        unique_mine=dedupe.first_per_key(mine, [key], order),
-        rows_other=other,
-        unique_other=dedupe.first_per_key(other, [key], order),
-        rows_kept=kept,
-        rows_removed=removed,
-    )
-    return counts.select(
-        "rows_in",
-        (F.col("rows_in") - F.col("unique_mine")).alias("internal_duplicates_list"),
-        (F.col("rows_other") - F.col("unique_other")).alias("internal_duplicates_other"),
-        "rows_kept",
-        "rows_removed",
+def suppression_summary_of(mine: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Rows in, internal duplicates on each side, rows kept and removed, in one row.
+
+    Both lists are counted per key in one grouping; everything else follows from these counts.
+    """
+    sides = mine.select(key, F.lit(1).alias("_mine")).unionByName(other.select(key, F.lit(0).alias("_mine")))
+    per_key = sides.groupBy(key).agg(F.sum("_mine").alias("_n"), F.sum(1 - F.col("_mine")).alias("_others"))
+
+    def surplus(n: str) -> F.Column:
+        return F.coalesce(F.sum(F.greatest(F.col(n) - 1, F.lit(0))), F.lit(0)).cast("bigint")
+
+    return per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_in"),
+        surplus("_n").alias("internal_duplicates_list"),
+        surplus("_others").alias("internal_duplicates_other"),
+        F.count_if((F.col("_n") > 0) & (F.col("_others") == 0)).alias("rows_kept"),
+        F.count_if((F.col("_n") > 0) & (F.col("_others") > 0)).alias("rows_removed"),
     )
 
 
 def suppression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return suppression_summary_of(_addresses(spark, data_dir), _addresses(spark, data_dir, "suppression_list"),
-                                  "url", "row_no")
+    return suppression_summary_of(_addresses(spark, data_dir), _addresses(spark, data_dir, "suppression_list"), "url")
 
 
 def name_is_missing(name: str) -> F.Column:

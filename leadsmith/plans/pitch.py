@@ -13,6 +13,9 @@ Jobs:
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -100,6 +103,11 @@ def extract_pitch_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("seq", "dynamic_pitch_text", "lead_count")
 
 
+def write_pitch_fields(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the lead table with ``dynamic_pitch_text`` and ``lead_count`` filled in."""
+    extract_pitch_fields(read_table(spark, data_dir, "stitched_leads")).write.mode("errorifexists").parquet(out_dir)
+
+
 def fix_pitch_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     return fix_placeholders(read_table(spark, data_dir, "stitched_leads")).select("seq", "sales_pitch", "lead_count")
 
@@ -137,25 +145,40 @@ def ingest_lead_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_leads(read_raw(spark, data_dir, "stitched_leads"))
 
 
+def _loads(spark: SparkSession, table_path: str) -> DataFrame:
+    """``source_file`` and ``load`` of every completed load of a lead table; none before the first."""
+    schema = "source_file string, load string"
+    try:
+        return spark.read.schema(schema).json(f"{table_path}/loads")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def ingest_into(spark: SparkSession, raw: DataFrame, table_path: str) -> int:
-    """Append export rows to a Parquet lead table partitioned by ``source_file``,
-    skipping export files that are already loaded. Returns the number of files added.
+    """Add export rows to a stored lead table, skipping export files that it already holds.
+    Returns the number of files added.
 
-    A crash leaves no half-loaded file behind (the append commits per job), so running
-    again after a failure loads exactly the missing files.
+    The rows of a load go to a folder of their own. Only when all are written, its files are
+    listed as loaded, in a single file. What a broken run leaves behind is therefore never
+    read, and running again loads exactly the missing files.
     """
-    leads = ingest_leads(raw)
-    try:
-        loaded = spark.read.parquet(table_path).select("source_file").distinct()
-        todo = leads.join(loaded, "source_file", "left_anti")
-    except Exception as err:  # a missing table means nothing is loaded yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        todo = leads
-    files = todo.select("source_file").distinct().count()
-    if files:
-        todo.write.mode("append").partitionBy("source_file").parquet(table_path)
-    return files
+    todo = ingest_leads(raw).join(_loads(spark, table_path), "source_file", "left_anti")
+    load = f"run-{uuid.uuid4().hex}"
+    rows = f"{table_path}/rows/load={load}"
+    todo.write.mode("errorifexists").parquet(rows)
+    files = spark.read.schema(todo.schema).parquet(rows).select("source_file").distinct().withColumn("load", F.lit(load))
+    added = files.count()
+    if added:
+        files.coalesce(1).write.mode("append").json(f"{table_path}/loads")
+    return added
+
+
+def ingested_leads(spark: SparkSession, table_path: str) -> DataFrame:
+    """The lead table that :func:`ingest_into` keeps: the rows of all completed loads."""
+    complete = _loads(spark, table_path).select("load").distinct()
+    return spark.read.parquet(f"{table_path}/rows").join(complete, "load", "left_semi").drop("load")
 
 
 # ---------------------------------------------------------------------------------------

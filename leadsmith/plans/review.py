@@ -47,6 +47,7 @@ from leadsmith.operators.review import (
 )
 from leadsmith.operators.selection import (
     FIRST_CALL_SOURCES,
+    SLIM_COLUMNS,
     drop_helpers,
     meta_value,
     metadata_entries,
@@ -379,6 +380,12 @@ def export_call_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def write_call_sheet(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the call sheet as a table of its 32 columns in their fixed order, all text."""
+    sheet = call_sheet(_leads(spark, data_dir), _marks(spark, data_dir), read_table(spark, data_dir, "company_descriptions"))
+    sheet.select(*[F.col(c).cast("string").alias(c) for c in SLIM_COLUMNS]).write.mode("errorifexists").parquet(out_dir)
+
+
 def country_of(c: Column | str) -> Column:
     """Country group of a call-sheet row: the stripped country, blank as ``""``."""
     return F.when(is_blank(c), F.lit("")).otherwise(strip(c))

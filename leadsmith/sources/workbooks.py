@@ -11,7 +11,7 @@ call sheets that open with phone numbers intact (stored as text, never as number
 * :func:`write_workbooks` groups rows by the chosen columns and a chunk number with
   ``applyInPandas``; each group becomes one workbook written by the task that holds it,
   and a manifest row per workbook comes back as a DataFrame. ``out_dir`` must be a
-  folder every executor can write to (a shared mount).
+  folder every executor can write to: a shared mount, or the address of a remote one.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from xml.sax.saxutils import escape
 
 import pandas as pd
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,11 +205,13 @@ def write_workbooks(df: DataFrame, out_dir: str, by: list[str], chunk: str, colu
         first = pdf.iloc[0]
         label = "_".join(re.sub(r"[^A-Za-z0-9]+", "-", str(first[k])) or "blank" for k in keys)
         digest = hashlib.sha1(repr([str(first[k]) for k in keys]).encode()).hexdigest()[:8]
-        path = os.path.join(out_dir, f"sheet_{label}_{digest}.xlsx")
-        os.makedirs(out_dir, exist_ok=True)
+        name = f"sheet_{label}_{digest}.xlsx"
+        path = os.path.join(out_dir, name)
+        files, folder = FileSystem.from_uri(out_dir)
+        files.create_dir(folder)
         rows = pdf[columns].itertuples(index=False, name=None)
-        with open(path, "wb") as fh:
-            fh.write(workbook_bytes(columns, rows))
+        with files.open_output_stream(f"{folder}/{name}") as out:
+            out.write(workbook_bytes(columns, rows))
         return pd.DataFrame([{**{k: first[k] for k in keys}, "rows": len(pdf), "path": path}])
 
     return body.groupBy(*keys).applyInPandas(write, f"{key_schema}, rows long, path string")
