@@ -12,8 +12,10 @@ from pyspark.sql import SparkSession
 # splits skewed join partitions; the session time zone keeps timestamps in UTC. The
 # number-selection projection generates large methods; above 8000 bytes of bytecode the
 # JVM never compiles a method to native code, so such stages run faster when Spark
-# evaluates them without generated code.
+# evaluates them without generated code. Jobs build thousands of expressions; recording the
+# Python line that made each one takes longer than building them.
 RECOMMENDED_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -8,8 +8,8 @@ call sheets that open with phone numbers intact (stored as text, never as number
   workbook on the executors with ``mapInArrow``; a workbook is one record, so the work
   spreads over as many tasks as there are files, and memory per task is bounded by one
   sheet (at most 1,048,576 rows).
-* :func:`write_workbooks` groups rows by the chosen columns and a chunk number with
-  ``applyInPandas``; each group becomes one workbook written by the task that holds it,
+* :func:`write_workbooks` brings rows together by the chosen columns and a chunk number;
+  each group becomes one workbook written by the task that holds it, row by row,
   and a manifest row per workbook comes back as a DataFrame. ``out_dir`` must be a
   folder every executor can write to: a shared mount, or the address of a remote one.
 """
@@ -21,15 +21,19 @@ import io
 import os
 import re
 import zipfile
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, chain, count, groupby
+from typing import BinaryIO
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
-import pandas as pd
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -88,26 +92,51 @@ def column_index(ref: str) -> int:
     return n - 1
 
 
-def workbook_bytes(header: Sequence[str], rows: Iterable[Sequence[object]]) -> bytes:
-    """A one-sheet workbook whose cells are all text; ``None`` leaves a cell empty."""
-    buf = io.StringIO()
-    buf.write(f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{_MAIN}"><sheetData>')
-    for r, values in enumerate([header, *rows], start=1):
-        buf.write(f'<row r="{r}">')
-        for c, v in enumerate(values):
-            if v is None or (isinstance(v, float) and v != v):
-                continue
-            text = escape(_XML_ILLEGAL.sub("", str(v)))
-            buf.write(f'<c r="{column_letters(c)}{r}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>')
-        buf.write("</row>")
-    buf.write("</sheetData></worksheet>")
-    out = io.BytesIO()
+def _sheet_rows(header: Sequence[str], rows: Iterable[Sequence[object]]) -> Iterator[str]:
+    letters = [column_letters(c) for c in range(len(header))]
+    for r, values in enumerate(chain([header], rows), start=1):
+        if r > SHEET_ROWS:
+            raise ValueError("more rows than fit on a sheet; cut the group into chunks")
+        cells = (
+            f'<c r="{letter}{r}" t="inlineStr"><is><t xml:space="preserve">{escape(_XML_ILLEGAL.sub("", str(v)))}</t></is></c>'
+            for letter, v in zip(letters, values, strict=True) if v is not None)
+        yield f'<row r="{r}">{"".join(cells)}</row>'
+
+
+def pack_sheet(header: Sequence[str], rows: Iterable[Sequence[object]]) -> tuple[list[bytes], int]:
+    """The XML of a sheet in compressed parts, and its full size.
+
+    An archive has to know an entry's size before its first byte if it may exceed 2 GB, and a
+    full sheet does. So the sheet is held until then, at a small part of its size.
+    """
+    start, end = f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{_MAIN}"><sheetData>', "</sheetData></worksheet>"
+    parts, size = [], 0
+    for some in batched(chain([start], _sheet_rows(header, rows), [end]), 2000):
+        data = "".join(some).encode()
+        parts.append(zlib.compress(data))
+        size += len(data)
+    return parts, size
+
+
+def write_workbook(out: BinaryIO, sheet: tuple[list[bytes], int]) -> None:
+    """Write a workbook with one sheet, as :func:`pack_sheet` returns it."""
+    parts, size = sheet
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
         z.writestr("[Content_Types].xml", _CONTENT_TYPES)
         z.writestr("_rels/.rels", _ROOT_RELS)
         z.writestr("xl/workbook.xml", _WORKBOOK)
         z.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
-        z.writestr("xl/worksheets/sheet1.xml", buf.getvalue())
+        entry = zipfile.ZipInfo("xl/worksheets/sheet1.xml")
+        entry.compress_type, entry.file_size = zipfile.ZIP_DEFLATED, size
+        with z.open(entry, "w") as target:
+            for part in parts:
+                target.write(zlib.decompress(part))
+
+
+def workbook_bytes(header: Sequence[str], rows: Iterable[Sequence[object]]) -> bytes:
+    """A one-sheet workbook whose cells are all text; ``None`` leaves a cell empty."""
+    out = io.BytesIO()
+    write_workbook(out, pack_sheet(header, rows))
     return out.getvalue()
 
 
@@ -195,23 +224,22 @@ def write_workbooks(df: DataFrame, out_dir: str, by: list[str], chunk: str, colu
     keys = [*by, chunk]
     order = ["seq"] if "seq" in df.columns else []
     body = df.select(*keys, *order, *[F.col(c).cast("string").alias(c) for c in columns])
-    key_schema = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
-
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(pdf) >= SHEET_ROWS:
-            raise ValueError(f"{len(pdf)} rows do not fit on a sheet; cut the group into chunks")
-        if order:
-            pdf = pdf.sort_values(order)
-        first = pdf.iloc[0]
-        label = "_".join(re.sub(r"[^A-Za-z0-9]+", "-", str(first[k])) or "blank" for k in keys)
-        digest = hashlib.sha1(repr([str(first[k]) for k in keys]).encode()).hexdigest()[:8]
-        name = f"sheet_{label}_{digest}.xlsx"
-        path = os.path.join(out_dir, name)
+    schema = T.StructType([*[df.schema[k] for k in keys], T.StructField("rows", T.LongType()), T.StructField("path", T.StringType())])
+
+    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = FileSystem.from_uri(out_dir)
         files.create_dir(folder)
-        rows = pdf[columns].itertuples(index=False, name=None)
-        with files.open_output_stream(f"{folder}/{name}") as out:
-            out.write(workbook_bytes(columns, rows))
-        return pd.DataFrame([{**{k: first[k] for k in keys}, "rows": len(pdf), "path": path}])
-
-    return body.groupBy(*keys).applyInPandas(write, f"{key_schema}, rows long, path string")
+        rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns), strict=True))
+        for key, group in groupby(rows, key=lambda r: r[:len(keys)]):
+            n = count(1)  # counts the rows that the sheet takes
+            sheet = pack_sheet(columns, (r[len(keys) + len(order):] for r, _ in zip(group, n)))
+            label = "_".join(re.sub(r"[^A-Za-z0-9]+", "-", str(k)) or "blank" for k in key)
+            digest = hashlib.sha1(repr([str(k) for k in key]).encode()).hexdigest()[:8]
+            name = f"sheet_{label}_{digest}.xlsx"
+            with files.open_output_stream(f"{folder}/{name}") as out:
+                write_workbook(out, sheet)
+            values = [*key, next(n) - 1, os.path.join(out_dir, name)]
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, values, strict=True))], to_arrow_schema(schema))
+
+    # Sorted, so that a task takes up one group after the other and row by row.
+    return body.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(written, schema)

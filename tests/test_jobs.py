@@ -6,6 +6,7 @@ import math
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from leadsmith.operators.selection import select_numbers, with_call_flags
 from leadsmith.operators.similarity import shortlist, terms
 from leadsmith.operators.stitch import stitch_reports
 from leadsmith.plans import filtering, review, vendors
+from leadsmith.sources import workbooks
 from leadsmith.sources.tables import read_table
 from leadsmith.sources.workbooks import first_sheet_rows, read_workbooks, workbook_bytes, write_workbooks
 
@@ -108,6 +110,19 @@ def test_workbook_round_trip(spark, tmp_path):
     assert sorted(map(tuple, back), key=repr) == sorted([("+4930", "a"), ("030", None), ("+43", "c")], key=repr)
 
 
+def test_sheets_keep_the_order_of_rows_and_their_limit(spark, tmp_path, monkeypatch):
+    df = spark.range(5000).select(F.lit("DE").alias("country"), F.lit(0).alias("chunk"), (4999 - F.col("id")).alias("seq"),
+                                  F.col("id").cast("string").alias("name"))
+    (written,) = write_workbooks(df.repartition(7), str(tmp_path), ["country"], "chunk", ["name"]).collect()
+    with open(written.path, "rb") as book:
+        assert list(first_sheet_rows(book.read())) == [["name"], *[[str(i)] for i in reversed(range(5000))]]
+    assert written.rows == 5000
+    monkeypatch.setattr(workbooks, "SHEET_ROWS", 3)
+    assert workbook_bytes(["a"], [["1"], ["2"]])
+    with pytest.raises(ValueError, match="more rows than fit"):
+        workbook_bytes(["a"], [["1"], ["2"], ["3"]])
+
+
 def test_rename_merges_colliding_columns(spark):
     # Made-up company names for the test.
     df = spark.createDataFrame([("  ", "Acme", "x"), ("Beta", "Other", "y"), (None, None, "z")],
