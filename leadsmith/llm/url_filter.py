@@ -1,11 +1,12 @@
 """Judging URLs by rules and, where no rule fits, by the path template they belong to.
 
 The URLs of a host follow a few templates: /en/4711 and /en/4712 are both /en/*. Templates are
-grown one path segment at a time. Below each node, a segment that many URLs share stays as it
-is, and all others become one wildcard. Templates whose labelled URLs look alike are merged, so
-that small ones share their evidence, and a template is rejected if too few of its labelled
-URLs are good. Labels come from the rules, so a template carries a rule's judgement to URLs that
-the rule itself misses.
+grown one path segment at a time. Folders stay as they are: rules name folders, so a label in
+one says nothing about its neighbours. Of the pages in a folder, those with enough URLs to be
+judged alone stay as they are too, and all others become one wildcard. Templates whose labelled
+URLs look alike are merged, so that small ones share their evidence, and a template is rejected
+if too few of its labelled URLs are good. Labels come from the rules, so a template carries a
+rule's judgement to URLs that the rule itself misses.
 
 Everything is grouped or joined by host and template. A host with a large share of all URLs is
 pre-aggregated, and its joins are split by adaptive execution.
@@ -31,7 +32,7 @@ RULES = (
     ("block", "net/fr/"),
 )
 DEPTH = 3
-LEAST_URLS, LEAST_SHARE = 3, 0.05
+LEAST_URLS = 3  # as many bad ones reject a template
 PRIOR_GOOD, PRIOR_WEIGHT = 0.75, 4
 BANDS = 8
 
@@ -62,13 +63,12 @@ def add_templates(urls: DataFrame, depth: int = DEPTH) -> DataFrame:
     grown = urls.withColumns({"_parts": F.filter(F.split("path", "/"), lambda p: p != ""), "template": F.lit("")})
     for level in range(depth):
         grown = keep(grown.withColumn("_part", F.get("_parts", F.lit(level))), "url-templates")
-        node = ["host", "template"]
-        counts = grown.where("_part IS NOT NULL").groupBy(*node, "_part").agg(F.count("*").alias("_n"))
-        totals = counts.groupBy(*node).agg(F.sum("_n").alias("_all"))
-        common = counts.join(totals, node).where(
-            F.col("_n") >= F.greatest(F.lit(LEAST_URLS), LEAST_SHARE * F.col("_all"))).select(*node, "_part", F.lit(True).alias("_common"))
-        step = F.when(F.col("_part").isNull(), "").when(F.col("_common"), F.concat(F.lit("/"), "_part")).otherwise("/*")
-        grown = grown.join(common, [*node, "_part"], "left").withColumn("template", F.concat("template", step)).drop("_part", "_common")
+        folder = (F.size("_parts") > level + 1) | F.col("path").endswith("/")
+        page = ["host", "template", "_part"]
+        common = grown.where(F.col("_part").isNotNull() & ~folder).groupBy(*page).agg(F.count("*").alias("_n")).where(
+            F.col("_n") >= LEAST_URLS).select(*page, F.lit(True).alias("_common"))
+        step = F.when(F.col("_part").isNull(), "").when(folder | F.col("_common"), F.concat(F.lit("/"), "_part")).otherwise("/*")
+        grown = grown.join(common, page, "left").withColumn("template", F.concat("template", step)).drop("_part", "_common")
     deeper = F.when(F.size("_parts") > depth, "/**").otherwise("")
     return grown.withColumn("template", F.concat("template", deeper)).drop("_parts")
 
