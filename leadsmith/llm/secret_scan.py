@@ -29,9 +29,11 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 LEAST_VALUE, LEAST_ACCESS = 8, 16
 KINDS = ("assign", "access", "hex", "guess")
 
-# Where a credential is expected: more names and separators than above, any characters.
+# Where a credential is expected: more names and separators than above, any characters. A quoted
+# value ends at its closing quote; without one on the same line, at the first blank.
 CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?)["']?\s{0,8}(?:[:=]|=>|\bis\b)\s{0,8}["']?([^\s"']{6,})""",
+    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?)["']?\s*+(?:=>|[:=]|\bis\b)\s*+"""
+    r"""(?:"((?:[^"\\\r\n]|\\.){6,}+)"|'((?:[^'\\\r\n]|\\.){6,}+)'|["']?([^\s"']{6,}))""",
     re.IGNORECASE | re.ASCII)
 HINTS = ("pass", "pwd", "secret", "token", "api", "credential")
 
@@ -102,7 +104,7 @@ def find_secrets(text: str, words: dict[str, int], least_cost: float = 10.0) ->
     low = text.lower()
     if any(hint in low for hint in HINTS):
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_VALUE]
-        found += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if guess_cost(m[1], words) >= least_cost]
+        found += [(m.start(m.lastindex), 3, m.end(m.lastindex)) for m in CONTEXT.finditer(text) if guess_cost(m[m.lastindex], words) >= least_cost]
     return sorted(found)
 
 
