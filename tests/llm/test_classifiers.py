@@ -61,6 +61,15 @@ def test_sample_is_bounded_and_leaves_out_held_out_rows(spark, documents):
     assert hidden and not hidden & set(texts)
 
 
+def test_long_texts_give_a_piece_to_the_sample(spark, documents):
+    long = {i: "".join(f"{i}:{n} " for n in range(100)) for i in range(200)}
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in long], "doc_id bigint, quality int, toxic int")
+    texts, values = training_texts(documents(list(long.items())), labels, "quality", 30, 100)
+    assert sorted(values) == [0] * 30 + [1] * 30
+    assert all(len(t) == 100 and any(t in whole for whole in long.values()) for t in texts)
+    assert len({t.split(":")[-1] for t in texts}) > 10
+
+
 def test_only_toxic_documents_go(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs, labels = read_raw(spark, folder, "documents"), read_raw(spark, folder, "labels")
