@@ -1,8 +1,7 @@
 """Judging URLs by rules and, where no rule fits, by the path template they belong to.
 
-The URLs of a host follow a few templates: /en/4711 and /en/4712 are both /en/*. Templates are
-grown one path segment at a time. Folders stay as they are: rules name folders, so a label in
-one says nothing about its neighbours. Of the pages in a folder, those with enough URLs to be
+The URLs of a host follow a few templates: /en/4711 and /en/4712 are both /en/*. Folders stay as
+they are at any depth: rules name folders, so a label in one says nothing about its neighbours. Of the pages in a folder, those with enough URLs to be
 judged alone stay as they are too, and all others become one wildcard. Templates whose labelled
 URLs look alike are merged, so that small ones share their evidence, and a template is rejected
 if too few of its labelled URLs are good. Labels come from the rules, so a template carries a
@@ -31,7 +30,6 @@ RULES = (
     ("block", "net/es/"),
     ("block", "net/fr/"),
 )
-DEPTH = 3
 LEAST_URLS = 3  # as many bad ones reject a template
 PRIOR_GOOD, PRIOR_WEIGHT = 0.75, 4
 BANDS = 8
@@ -55,22 +53,16 @@ def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...])
         for value in (1, 0))
 
 
-def add_templates(urls: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """Add ``template`` to a table with ``host`` and ``path``.
-
-    Segments beyond ``depth`` belong to the template of the first ones and end it with ``/**``.
-    """
-    grown = urls.withColumns({"_parts": F.filter(F.split("path", "/"), lambda p: p != ""), "template": F.lit("")})
-    for level in range(depth):
-        grown = keep(grown.withColumn("_part", F.get("_parts", F.lit(level))), "url-templates")
-        folder = (F.size("_parts") > level + 1) | F.col("path").endswith("/")
-        page = ["host", "template", "_part"]
-        common = grown.where(F.col("_part").isNotNull() & ~folder).groupBy(*page).agg(F.count("*").alias("_n")).where(
-            F.col("_n") >= LEAST_URLS).select(*page, F.lit(True).alias("_common"))
-        step = F.when(F.col("_part").isNull(), "").when(folder | F.col("_common"), F.concat(F.lit("/"), "_part")).otherwise("/*")
-        grown = grown.join(common, page, "left").withColumn("template", F.concat("template", step)).drop("_part", "_common")
-    deeper = F.when(F.size("_parts") > depth, "/**").otherwise("")
-    return grown.withColumn("template", F.concat("template", deeper)).drop("_parts")
+def add_templates(urls: DataFrame) -> DataFrame:
+    """Add ``template`` to a table with ``host`` and ``path``: all folders, then the page or ``*``."""
+    path = F.regexp_replace("path", "/+", "/")
+    parts = {"_folder": F.regexp_extract(path, r"(?s)^(.*)/", 1), "_page": F.substring_index(path, "/", -1)}
+    split = keep(urls.withColumns(parts), "url-templates")
+    page = ["host", "_folder", "_page"]
+    common = split.where("_page != ''").groupBy(*page).agg(F.count("*").alias("_n")).where(
+        F.col("_n") >= LEAST_URLS).select(*page, F.lit(True).alias("_common"))
+    last = F.when(F.col("_page") == "", "").when(F.col("_common"), F.concat(F.lit("/"), "_page")).otherwise("/*")
+    return split.join(common, page, "left").withColumn("template", F.concat("_folder", last)).drop("_folder", "_page", "_common")
 
 
 def _good_share(good: str, labelled: str) -> Column:
