@@ -34,6 +34,7 @@ SLICE_TERMS = 1 << 18
 PASS_SLICES = 16
 BLOCK_TERMS = 1 << 10
 TOP_TERMS = 10
+PIECE_BYTES = 1 << 23
 
 # What each byte of a text becomes: A-Z lower-cased, other ASCII than letters a blank.
 LETTERS = np.array([b if chr(b) in string.ascii_lowercase or b > 127 else ord(chr(b).lower()) if chr(b) in string.ascii_uppercase else 32
@@ -115,9 +116,18 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return owner[real.to_numpy(zero_copy_only=False)], coded.indices.to_numpy().astype(np.int64), coded.dictionary.cast(pa.string())
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of ``lang``, ``source`` and ``text`` with about ``PIECE_BYTES`` of text; a longer text stands alone."""
+    for b in batches:
+        size = pc.fill_null(pc.binary_length(b.column(2)), 0).to_numpy().astype(np.int64).cumsum()
+        cuts = np.flatnonzero(np.diff(size // PIECE_BYTES)) + 1
+        for start, end in zip([0, *cuts], [*cuts, b.num_rows], strict=True):
+            yield b.slice(start, end - start)
+
+
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many documents of a batch each term occurs, by language."""
-    for b in batches:
+    for b in _pieces(batches):
         langs = b.column(0).dictionary_encode()
         owner, codes, terms = _terms(b.column(2))
         size = max(len(terms), 1)
@@ -159,7 +169,7 @@ def count_terms(docs: DataFrame, slices: DataFrame, per_pass: int = PASS_SLICES)
 
         def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = {lang: [pickle.loads(t) for t in found] for lang, found in shared.value.items()}
-            for b in batches:
+            for b in _pieces(batches):
                 langs, sources = b.column(0).to_numpy(zero_copy_only=False), b.column(1).dictionary_encode()
                 owner, codes, terms = _terms(b.column(2))
                 source = sources.indices.to_numpy().astype(np.int64)[owner]
