@@ -246,6 +246,20 @@ def with_top_backup(df: DataFrame) -> DataFrame:
     return df.withColumn("_top_backup", F.when(F.coalesce(applies, F.lit(False)), F.coalesce(*options)))
 
 
+def callable_numbers(df: DataFrame) -> Column:
+    """Every number of a row that could be its first call, after :func:`with_candidates`."""
+    blocked, meta = F.col("_blocked"), F.col("_meta")
+
+    def if_callable(number: str, label: Column, need_country: bool = True) -> Column:
+        return F.when(is_callable(F.col(number), label, blocked, need_country), F.col(number))
+
+    single = [if_callable(f"_n_top{i}", column_or_null(df, _top(i)[1])) for i in (1, 2, 3)]
+    single.append(if_callable("_n_main", column_or_null(df, "main_office_type")))
+    single += [if_callable(n, F.lit(INPUT_BACKUP), False) for n in ("_n_company", "_n_phone")]
+    others = F.filter("_others", lambda x: is_callable(x, _other_type(meta, x), blocked, True))
+    return F.array_distinct(F.array_compact(F.concat(F.array(*single), others)))
+
+
 def select_numbers(df: DataFrame) -> DataFrame:
     """All three selection stages; helper columns start with ``_``."""
     return with_top_backup(with_selection(with_candidates(df)))

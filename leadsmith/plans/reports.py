@@ -31,6 +31,26 @@ def sales_report_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stitched(spark, data_dir)[1]
 
 
+def without_pitch(leads: DataFrame, reports: DataFrame) -> DataFrame:
+    """Leads for which no report row, of whatever run, has a pitch, with ``has_report``."""
+    reported = reports.select(normalize_url("url").alias("_reported"), (~is_blank("sales_pitch")).alias("_pitch")).where(
+        ~is_blank("_reported")).groupBy("_reported").agg(F.bool_or("_pitch").alias("_pitch"))
+    own_url = F.when(is_blank("canonical_entry_url"), F.col("given_url")).otherwise(F.col("canonical_entry_url"))
+    joined = leads.withColumn("_url", normalize_url(own_url)).join(reported, F.col("_url").eqNullSafe(F.col("_reported")), "left")
+    return joined.where("_pitch IS NOT TRUE").withColumn("has_report", F.col("_reported").isNotNull()).drop("_url", "_reported", "_pitch")
+
+
+def resume_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leads that the next pitch run has to take, after an earlier one broke off."""
+    return without_pitch(read_table(spark, data_dir, "stitched_leads"), read_table(spark, data_dir, "sales_reports")).select("seq", "has_report")
+
+
+def write_remaining_leads(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write these leads with all their columns, as input for that run."""
+    left = without_pitch(read_table(spark, data_dir, "stitched_leads"), read_table(spark, data_dir, "sales_reports"))
+    left.drop("has_report").write.mode("errorifexists").parquet(out_dir)
+
+
 def shortlist_golden_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten reference partners whose descriptions are most like each lead's own text."""
     leads, partners = read_table(spark, data_dir, "stitched_leads"), read_table(spark, data_dir, "partners")

@@ -48,12 +48,14 @@ from leadsmith.operators.review import (
 from leadsmith.operators.selection import (
     FIRST_CALL_SOURCES,
     SLIM_COLUMNS,
+    callable_numbers,
     drop_helpers,
     meta_value,
     metadata_entries,
     operational_columns,
     select_numbers,
     slim_call_sheet,
+    with_candidates,
 )
 from leadsmith.plans import sqlparts
 from leadsmith.session import new_run_dir, shared_dir
@@ -307,6 +309,32 @@ def resolve_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies(_leads(spark, data_dir))
 
 
+MASTER_COLUMNS = ("company_name", "website", "industry", "employees", "short_german_description")
+
+
+def company_master(leads: DataFrame) -> DataFrame:
+    """One row per company of :func:`companies`: the newest known value of each detail, whichever
+    of its rows has it, and every number that it can be called on.
+
+    Values are reduced within each task before they are brought together, and numbers are made
+    distinct, so a company with very many rows costs little more than others.
+    """
+    shared_dir(leads.sparkSession)
+    found = companies(leads).checkpoint()
+    rows = leads.join(found, "seq")
+    newest = F.struct("exported_at", "seq")
+    details = rows.groupBy("company_id", "company_rows").agg(
+        *[F.max_by(c, F.when(~is_blank(c), newest)).alias(c) for c in MASTER_COLUMNS])
+    candidates = with_candidates(leads)
+    numbers = candidates.select("seq", F.explode(callable_numbers(candidates)).alias("_number")).join(found, "seq").select(
+        "company_id", "_number").distinct().groupBy("company_id").agg(F.sort_array(F.collect_list("_number")).alias("call_numbers"))
+    return details.join(numbers, "company_id", "left").withColumn("call_numbers", F.coalesce("call_numbers", F.array().cast("array<string>")))
+
+
+def build_company_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    return company_master(_leads(spark, data_dir))
+
+
 def largest_groups(leads: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` keys with the most rows; ties broken by key ascending."""
     counts = leads.groupBy(lead_dedupe_key(leads).alias("dedupe_key")).agg(F.count("*").alias("rows"))

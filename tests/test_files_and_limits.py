@@ -37,6 +37,10 @@ def test_files_of_a_folder(spark, tmp_path):
         (tmp_path / name).write_text(f"found_number\n{name}\n", encoding="utf-8")
     got = {r["file_id"]: r["found_number"] for r in lead_records(files_at(spark, str(tmp_path))).collect()}
     assert got == {1: "a.csv", 2: "b.csv"}
+    known = spark.createDataFrame(files_at(spark, str(tmp_path)).select("file_id", "file_name").collect())
+    (tmp_path / "a0.csv").write_text("found_number\na0.csv\n", encoding="utf-8")
+    got = {r["file_id"]: r["found_number"] for r in lead_records(files_at(spark, str(tmp_path), known)).collect()}
+    assert got == {1: "a.csv", 2: "b.csv", 3: "a0.csv"}
 
 
 def test_vendor_files_with_literal_quotes():
