@@ -33,10 +33,15 @@ def dedupe_first(df: DataFrame, keys: list[str], order: str = "seq") -> DataFram
 
 def duplicate_rows(df: DataFrame, keys: list[str], order: str = "seq") -> DataFrame:
     """The second and later rows per exact key, with ``first_<order>`` of their group."""
+    return with_first_row(df, keys, order).where(F.col(order) > F.col(f"first_{order}"))
+
+
+def with_first_row(df: DataFrame, keys: list[str], order: str = "seq") -> DataFrame:
+    """Every row with ``first_<order>``, the lowest ``order`` of its exact key."""
     firsts = first_per_key(df, keys, order)
     renamed = firsts.select(*[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)], "_first")
     cond = null_safe_on(df, renamed, [(k, f"_k_{i}") for i, k in enumerate(keys)])
-    joined = df.join(renamed, cond, "inner").where(F.col(order) > F.col("_first"))
+    joined = df.join(renamed, cond, "inner")
     return joined.drop(*[f"_k_{i}" for i in range(len(keys))]).withColumnRenamed("_first", f"first_{order}")
 
 

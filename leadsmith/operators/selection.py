@@ -382,24 +382,28 @@ def slim_call_sheet(df: DataFrame) -> DataFrame:
     first callable in-country Top number that differs from the first call, else ``""``.
     ``additional_number_1``/``_2`` are further distinct callable in-country Top numbers
     in slot order, excluding first call, main line and backup, with the contact name of
-    each split into first and last name. Missing inputs become ``""``; no row is dropped.
+    each split into first and last name. Missing inputs become ``""``; no row is dropped. What
+    :func:`with_candidates` has parsed is used where the table still has it.
     """
     def text(name: str) -> Column:
         return F.coalesce(column_or_null(df, name), F.lit(""))
 
-    stage = df.select(
+    parsed = df if "_meta" in df.columns else df.select(
+        "*",
+        parse_number_list(column_or_null(df, "suspected_other_org_numbers")).alias("_blocked"),
+        metadata_entries(df).alias("_meta"),
+        *[phone_lenient(column_or_null(df, _top(i)[0])).alias(f"_n_top{i}") for i in (1, 2, 3)],
+    )
+    stage = parsed.select(
         "*",
-        parse_number_list(column_or_null(df, "suspected_other_org_numbers")).alias("_blocked_s"),
-        metadata_entries(df).alias("_meta_s"),
-        *[phone_lenient(column_or_null(df, _top(i)[0])).alias(f"_tn{i}") for i in (1, 2, 3)],
         _unprotect(column_or_null(df, "first_call_number")).alias("_fc"),
         _unprotect(column_or_null(df, "main_line_backup_number")).alias("_ml"),
     )
-    blocked = F.col("_blocked_s")
+    blocked = F.col("_blocked")
     tops = F.array(*[
         F.struct(
-            F.when(is_callable(F.col(f"_tn{i}"), column_or_null(df, _top(i)[1]), blocked, True),
-                   F.col(f"_tn{i}")).otherwise(F.lit("")).alias("n"),
+            F.when(is_callable(F.col(f"_n_top{i}"), column_or_null(df, _top(i)[1]), blocked, True),
+                   F.col(f"_n_top{i}")).otherwise(F.lit("")).alias("n"),
             F.coalesce(column_or_null(df, _top(i)[1]), F.lit("")).alias("t"),
         )
         for i in (1, 2, 3)
@@ -421,7 +425,7 @@ def slim_call_sheet(df: DataFrame) -> DataFrame:
     def additional(k: int) -> list[Column]:
         item = F.get(F.col("_adds"), k - 1)
         n = F.coalesce(item["n"], F.lit(""))
-        name = split_name(F.when(n != "", meta_value(F.col("_meta_s"), n, "name")))
+        name = split_name(F.when(n != "", meta_value(F.col("_meta"), n, "name")))
         return [
             F.when(n != "", F.concat(F.lit("'"), n)).otherwise(F.lit("")).alias(f"additional_number_{k}"),
             F.coalesce(strip(item["t"]), F.lit("")).alias(f"additional_number_{k}_type"),

@@ -24,9 +24,7 @@ def stitch_reports(base: DataFrame, base_key: Column, reports: DataFrame, report
     never match.
     """
     keyed_reports = reports.select(report_key.alias("_key"), F.col(order).alias("_order"), *fields)
-    with_key = keyed_reports.where(~is_blank("_key"))
-    latest = with_key.groupBy("_key").agg(
-        F.max_by(F.struct(*fields), "_order").alias("_r"), F.count("*").alias("_report_rows"))
+    latest = keyed_reports.where(~is_blank("_key")).groupBy("_key").agg(F.max_by(F.struct(*fields), "_order").alias("_r"))
     keyed_base = base.withColumn("_key", F.when(~is_blank(base_key), base_key))
     # Comparing null-safely gives the join a shuffle of its own, which Spark splits at frequent keys.
     reported = latest.withColumnRenamed("_key", "_report_key")
@@ -35,25 +33,17 @@ def stitch_reports(base: DataFrame, base_key: Column, reports: DataFrame, report
         *[F.col("_r")[f].alias(f) for f in fields],
         F.col("_r").isNotNull().alias("_matched"),
     )
-    base_keys = keyed_base.where(F.col("_key").isNotNull()).select("_key").distinct()
-    orphans = latest.join(base_keys, "_key", "left_anti")
-    counts = [
-        keyed_base.agg(F.count("*").alias("n")).select(F.lit("input_rows").alias("name"), "n"),
-        keyed_reports.agg(F.count("*").alias("n")).select(F.lit("sales_rows").alias("name"), "n"),
-        stitched.agg(F.count_if("_matched").alias("n")).select(F.lit("input_rows_matched").alias("name"), "n"),
-        stitched.agg(F.count_if(~F.col("_matched")).alias("n")).select(
-            F.lit("input_rows_no_sales_match").alias("name"), "n"),
-        orphans.agg(F.coalesce(F.sum("_report_rows"), F.lit(0)).alias("n")).select(
-            F.lit("sales_rows_no_input_match").alias("name"), "n"),
-        keyed_reports.agg(F.count_if(is_blank("_key")).alias("n")).select(
-            F.lit("sales_rows_no_url").alias("name"), "n"),
-    ]
-    stacked = counts[0]
-    for c in counts[1:]:
-        stacked = stacked.unionByName(c)
-    names = ["input_rows", "sales_rows", "input_rows_matched", "input_rows_no_sales_match",
-             "sales_rows_no_input_match", "sales_rows_no_url"]
-    summary = stacked.agg(*[
-        F.coalesce(F.max(F.when(F.col("name") == n, F.col("n"))), F.lit(0)).cast("bigint").alias(n) for n in names
-    ])
-    return stitched, summary
+    # Both sides are counted per key in one grouping; every counter follows from these counts.
+    sides = keyed_base.select("_key", F.lit(1).alias("_base")).unionByName(
+        keyed_reports.select(F.when(~is_blank("_key"), F.col("_key")).alias("_key"), F.lit(0).alias("_base")))
+    per_key = sides.groupBy("_key").agg(F.sum("_base").alias("_n"), F.sum(1 - F.col("_base")).alias("_reports"))
+    n, report_rows, has_key = F.col("_n"), F.col("_reports"), F.col("_key").isNotNull()
+    counters = {
+        "input_rows": n,
+        "sales_rows": report_rows,
+        "input_rows_matched": F.when(has_key & (report_rows > 0), n),
+        "input_rows_no_sales_match": F.when(~has_key | (report_rows == 0), n),
+        "sales_rows_no_input_match": F.when(has_key & (n == 0), report_rows),
+        "sales_rows_no_url": F.when(~has_key, report_rows),
+    }
+    return stitched, per_key.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name) for name, c in counters.items()])

@@ -23,7 +23,7 @@ from leadsmith.functions.text import is_blank, strip
 from leadsmith.functions.urls import with_base_domain
 from leadsmith.operators import dedupe, lookups
 from leadsmith.plans import sqlparts
-from leadsmith.sources.sinks import write_unless_empty
+from leadsmith.sources.sinks import stored_with_counts, write_unless_empty
 from leadsmith.sources.tables import read_raw, read_table
 
 ADDRESS_COLUMNS = ["row_no", "company_name", "url", "number"]
@@ -40,14 +40,13 @@ def dedupe_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_deduplicated_list(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the first row of each URL and, if there are any, the removed rows as a log.
-    Returns the rows in, kept and removed."""
-    addresses = _addresses(spark, data_dir)
-    dedupe_list(spark, data_dir).write.mode("errorifexists").parquet(f"{out_dir}/kept")
-    removed = dedupe.duplicate_rows(addresses, ["url"], "row_no")
-    write_unless_empty(removed, f"{out_dir}/removed_duplicates")
-    surplus = dedupe.duplicate_profile(addresses, {"url": ["url"]})
-    return surplus.select(F.col("rows").alias("rows_in"), (F.col("rows") - F.col("surplus_rows")).alias("rows_kept"),
-                          F.col("surplus_rows").alias("rows_removed"))
+    Returns the rows in, kept and removed, counted in the pass that tells them apart."""
+    first = F.col("row_no") == F.col("first_row_no")
+    rows, counts = stored_with_counts(dedupe.with_first_row(_addresses(spark, data_dir), ["url"], "row_no"),
+                                      rows_in=F.count("*"), rows_kept=F.count_if(first), rows_removed=F.count_if(~first))
+    rows.where(first).drop("first_row_no").write.mode("errorifexists").parquet(f"{out_dir}/kept")
+    write_unless_empty(rows.where(~first), f"{out_dir}/removed_duplicates")
+    return counts
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +83,17 @@ def suppress_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_suppressed_list(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the rows that suppression keeps and, if there are any, the removed rows as an
-    audit table. Returns the counters of :func:`suppression_summary`."""
-    kept, removed = _suppression(spark, data_dir)
-    kept.write.mode("errorifexists").parquet(f"{out_dir}/kept")
-    write_unless_empty(removed, f"{out_dir}/suppressed")
-    return suppression_summary(spark, data_dir)
+    audit table. Returns the counters of :func:`suppression_summary`.
+
+    Each list is read once and reduced to one row per URL, with its first row and its size.
+    """
+    mine = _addresses(spark, data_dir).groupBy("url").agg(F.min_by(F.struct(*ADDRESS_COLUMNS), "row_no").alias("_row"), F.count("*").alias("_n"))
+    other = _addresses(spark, data_dir, "suppression_list").groupBy(F.col("url").alias("_url")).agg(F.count("*").alias("_others"))
+    rows, counts = stored_with_counts(mine.join(other, F.col("url").eqNullSafe(F.col("_url")), "full"), **suppression_counters())
+    parts = rows.where("_row IS NOT NULL").select("_row.*", F.col("_others").isNotNull().alias("_suppressed"))
+    parts.where("NOT _suppressed").drop("_suppressed").write.mode("errorifexists").parquet(f"{out_dir}/kept")
+    write_unless_empty(parts.where("_suppressed").drop("_suppressed"), f"{out_dir}/suppressed")
+    return counts
 
 
 def suppression_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,17 +107,19 @@ def suppression_summary_of(mine: DataFrame, other: DataFrame, key: str) -> DataF
     """
     sides = mine.select(key, F.lit(1).alias("_mine")).unionByName(other.select(key, F.lit(0).alias("_mine")))
     per_key = sides.groupBy(key).agg(F.sum("_mine").alias("_n"), F.sum(1 - F.col("_mine")).alias("_others"))
-
-    def surplus(n: str) -> F.Column:
-        return F.coalesce(F.sum(F.greatest(F.col(n) - 1, F.lit(0))), F.lit(0)).cast("bigint")
-
-    return per_key.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_in"),
-        surplus("_n").alias("internal_duplicates_list"),
-        surplus("_others").alias("internal_duplicates_other"),
-        F.count_if((F.col("_n") > 0) & (F.col("_others") == 0)).alias("rows_kept"),
-        F.count_if((F.col("_n") > 0) & (F.col("_others") > 0)).alias("rows_removed"),
-    )
+    return per_key.agg(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(n) for n, c in suppression_counters().items()])
+
+
+def suppression_counters() -> dict[str, F.Column]:
+    """Counters over one row per key, from its rows ``_n`` in the list and ``_others`` in the other."""
+    n, others = (F.coalesce(c, F.lit(0)) for c in ("_n", "_others"))
+    return {
+        "rows_in": F.sum(n),
+        "internal_duplicates_list": F.sum(F.greatest(n - 1, F.lit(0))),
+        "internal_duplicates_other": F.sum(F.greatest(others - 1, F.lit(0))),
+        "rows_kept": F.count_if((n > 0) & (others == 0)),
+        "rows_removed": F.count_if((n > 0) & (others > 0)),
+    }
 
 
 def suppression_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,7 @@ from leadsmith.operators.selection import (
     select_numbers,
     slim_call_sheet,
     with_candidates,
+    with_operational_columns,
 )
 from leadsmith.plans import sqlparts
 from leadsmith.session import new_run_dir, shared_dir
@@ -101,7 +102,7 @@ def review_summary_of(keyed: DataFrame) -> DataFrame:
 
 
 def review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review_summary_of(keyed_leads(_leads(spark, data_dir)))
+    return review_summary_of(scored_leads(_leads(spark, data_dir)))
 
 
 def write_review(spark: SparkSession, data_dir: str, out_dir: str, history: str | None = None) -> DataFrame:
@@ -160,11 +161,6 @@ def apply_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_summary_of(row_outcomes(_leads(spark, data_dir), _marks(spark, data_dir)))
 
 
-def final_call_list(leads: DataFrame, marks: DataFrame) -> DataFrame:
-    """Kept rows after marks, with the operational columns and without review columns."""
-    return call_list(select_numbers(kept_leads(leads, marks)))
-
-
 def kept_leads(leads: DataFrame, marks: DataFrame) -> DataFrame:
     """The lead rows kept after marks, with their own columns."""
     kept = row_outcomes(leads, marks).where(F.col("outcome") == KEPT).select("seq")
@@ -393,10 +389,18 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # Call sheets.
 
+def sheet_rows(leads: DataFrame, marks: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """The rows kept after review as :func:`slim_call_sheet` takes them.
+
+    Descriptions are joined first. From there on no row moves, and the lists and numbers that are
+    parsed to select a number serve the call sheet too.
+    """
+    return with_operational_columns(enrich_from_descriptions(kept_leads(leads, marks), descriptions))
+
+
 def call_sheet(leads: DataFrame, marks: DataFrame, descriptions: DataFrame) -> DataFrame:
     """The slim 32-column call sheet (plus ``seq``) of the rows kept after review."""
-    kept = final_call_list(leads, marks)
-    return slim_call_sheet(enrich_from_descriptions(kept, descriptions))
+    return slim_call_sheet(sheet_rows(leads, marks, descriptions))
 
 
 def export_call_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,8 +447,7 @@ def write_call_sheet_workbooks(kept: DataFrame, out_dir: str, limit: int = SHEET
 def write_call_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the final call list as per-country workbooks below the shared folder and
     return the manifest of what was written."""
-    kept = enrich_from_descriptions(final_call_list(_leads(spark, data_dir), _marks(spark, data_dir)),
-                                    read_table(spark, data_dir, "company_descriptions"))
+    kept = sheet_rows(_leads(spark, data_dir), _marks(spark, data_dir), read_table(spark, data_dir, "company_descriptions"))
     out_dir = new_run_dir(spark, "call-sheets")
     manifest = write_call_sheet_workbooks(kept, out_dir).checkpoint()
     return manifest.select("country", "chunk", "rows")

@@ -9,20 +9,24 @@ call sheets that open with phone numbers intact (stored as text, never as number
   spreads over as many tasks as there are files, and memory per task is bounded by one
   sheet (at most 1,048,576 rows).
 * :func:`write_workbooks` brings rows together by the chosen columns and a chunk number;
-  each group becomes one workbook written by the task that holds it, row by row,
-  and a manifest row per workbook comes back as a DataFrame. ``out_dir`` must be a
-  folder every executor can write to: a shared mount, or the address of a remote one.
+  each group becomes one workbook written by the task that holds it, row by row. They
+  get their names when all are complete, and a manifest row per workbook comes back as a
+  DataFrame. ``out_dir`` must be a folder every executor can write to: a shared mount, or
+  the address of a remote one.
 """
 
 from __future__ import annotations
 
 import hashlib
 import io
+import json
 import os
 import re
+import uuid
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import batched, chain, count, groupby
 from typing import BinaryIO
 from xml.etree import ElementTree as ET
@@ -33,7 +37,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -215,31 +219,86 @@ def read_workbooks(spark: SparkSession, folder: str, columns: list[str]) -> Data
                           *[F.try_element_at("cells", F.lit(c)).alias(c) for c in columns])
 
 
-def write_workbooks(df: DataFrame, out_dir: str, by: list[str], chunk: str, columns: list[str]) -> DataFrame:
-    """One workbook per ``(by, chunk)`` group with ``columns`` as text cells.
+@dataclass
+class WrittenBooks(WriterCommitMessage):
+    """The workbooks of one task: where each lies, its final name, and its manifest row."""
 
-    Groups must hold fewer rows than a sheet allows; rows keep the order of ``seq`` when
-    the table has it. Returns the manifest ``(by..., chunk, rows, path)``.
+    books: list[tuple[str, str, dict[str, object]]]
+
+
+class WorkbookWriter(DataSourceArrowWriter):
+    """Writes each group of rows to a workbook below a folder of this run.
+
+    Only when all tasks have succeeded do the workbooks of the attempts that count move to their
+    final names, and the manifest follows last. What failed or doubled attempts left goes with
+    the run's folder.
     """
-    keys = [*by, chunk]
-    order = ["seq"] if "seq" in df.columns else []
-    body = df.select(*keys, *order, *[F.col(c).cast("string").alias(c) for c in columns])
-    schema = T.StructType([*[df.schema[k] for k in keys], T.StructField("rows", T.LongType()), T.StructField("path", T.StringType())])
 
-    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = FileSystem.from_uri(out_dir)
-        files.create_dir(folder)
-        rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns), strict=True))
-        for key, group in groupby(rows, key=lambda r: r[:len(keys)]):
+    def __init__(self, path: str, keys: list[str], columns: list[str], order: int, run: str) -> None:
+        self.path, self.keys, self.columns, self.order, self.run = path, keys, columns, order, run
+
+    def _place(self) -> tuple[FileSystem, str, str]:
+        files, folder = FileSystem.from_uri(self.path)
+        return files, folder, f"{folder}/_writing-{self.run}"
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenBooks:
+        files, _, own = self._place()
+        files.create_dir(own)
+        rows = (r for b in iterator for r in zip(*(c.to_pylist() for c in b.columns), strict=True))
+        books = []
+        for key, group in groupby(rows, key=lambda r: r[:len(self.keys)]):
             n = count(1)  # counts the rows that the sheet takes
-            sheet = pack_sheet(columns, (r[len(keys) + len(order):] for r, _ in zip(group, n)))
+            sheet = pack_sheet(self.columns, (r[len(key) + self.order:] for r, _ in zip(group, n)))
             label = "_".join(re.sub(r"[^A-Za-z0-9]+", "-", str(k)) or "blank" for k in key)
             digest = hashlib.sha1(repr([str(k) for k in key]).encode()).hexdigest()[:8]
-            name = f"sheet_{label}_{digest}.xlsx"
-            with files.open_output_stream(f"{folder}/{name}") as out:
+            name, place = f"sheet_{label}_{digest}.xlsx", f"{own}/{uuid.uuid4().hex}"
+            with files.open_output_stream(place) as out:
                 write_workbook(out, sheet)
-            values = [*key, next(n) - 1, os.path.join(out_dir, name)]
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, values, strict=True))], to_arrow_schema(schema))
+            books.append((place, name, {**dict(zip(self.keys, key, strict=True)), "rows": next(n) - 1, "path": os.path.join(self.path, name)}))
+        return WrittenBooks(books)
+
+    def commit(self, messages: list[WrittenBooks | None]) -> None:
+        files, folder, own = self._place()
+        files.create_dir(own)
+        rows = []
+        for place, name, row in (book for m in messages if m for book in m.books):
+            files.move(place, f"{folder}/{name}")
+            rows.append(json.dumps(row, default=str) + "\n")
+        with files.open_output_stream(f"{folder}/manifest-{self.run}.json") as out:
+            out.write("".join(rows).encode())
+        files.delete_dir(own)
+
+    def abort(self, messages: list[WrittenBooks | None]) -> None:
+        files, _, own = self._place()
+        files.create_dir(own)  # no task may have come as far as making it
+        files.delete_dir(own)
 
+
+class WorkbookSink(DataSource):
+    """``df.write.format("workbooks")``, as :func:`write_workbooks` uses it."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "workbooks"
+
+    def writer(self, schema: T.StructType, overwrite: bool) -> WorkbookWriter:
+        keys, order = json.loads(self.options["keys"]), int(self.options["order"])
+        return WorkbookWriter(self.options["path"], keys, schema.names[len(keys) + order:], order, self.options["run"])
+
+
+def write_workbooks(df: DataFrame, out_dir: str, by: list[str], chunk: str, columns: list[str]) -> DataFrame:
+    """One workbook per ``(by, chunk)`` group with ``columns`` as text cells.
+
+    Groups must hold fewer rows than a sheet allows; rows keep the order of ``seq`` when
+    the table has it. Returns the manifest ``(by..., chunk, rows, path)``, which is stored beside
+    the workbooks. A workbook appears under its name only when all of them are complete.
+    """
+    keys, run, spark = [*by, chunk], uuid.uuid4().hex, df.sparkSession
+    order = ["seq"] if "seq" in df.columns else []
+    body = df.select(*keys, *order, *[F.col(c).cast("string").alias(c) for c in columns])
+    spark.dataSource.register(WorkbookSink)
     # Sorted, so that a task takes up one group after the other and row by row.
-    return body.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(written, schema)
+    body.repartition(*keys).sortWithinPartitions(*keys, *order).write.format("workbooks").mode("append").options(
+        path=out_dir, keys=json.dumps(keys), order=len(order), run=run).save()
+    schema = T.StructType([*[df.schema[k] for k in keys], T.StructField("rows", T.LongType()), T.StructField("path", T.StringType())])
+    return spark.read.schema(schema).json(f"{out_dir}/manifest-{run}.json")

@@ -12,8 +12,8 @@ Design:
   URL that was already emitted emits nothing again; otherwise the lowest ``seq`` of the
   micro-batch is emitted and remembered. Because rows arrive in ``seq`` order, the first
   emission per URL is final and nothing is ever retracted. Null URLs form one group.
-* Each group's rows reach the function as an iterator of Arrow batches, so a very large
-  group (one hot URL) is scanned in bounded chunks rather than materialised at once.
+* Before the shuffle, each task keeps one row per URL of every Arrow batch. So a URL with a
+  large share of all rows sends one row for each of some thousand to its state, not all.
 * No watermark is used: ``exported_at`` says nothing about arrival order here, so late
   rows are never dropped.
 * The file sink and the checkpoint give exactly-once output: a restart resumes from the
@@ -24,7 +24,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,6 +42,14 @@ OUTPUT_SCHEMA = (
 STATE_SCHEMA = "emitted_seq long"
 
 
+def _firsts_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lowest-``seq`` row of each URL in a batch, where it lies."""
+    for b in batches:
+        ordered = b.sort_by("seq")
+        urls = ordered.column("canonical_entry_url").dictionary_encode(null_encoding="encode")
+        yield ordered.take(pa.array(np.unique(urls.indices.to_numpy(), return_index=True)[1]))
+
+
 def _first_row(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit the lowest-``seq`` row of a URL the first time the URL is seen."""
     best = None
@@ -63,7 +73,8 @@ def clean_stream(raw: DataFrame) -> DataFrame:
     narrow = extract_pitch_fields(kept).select(
         "seq", "found_number", "canonical_entry_url", "dynamic_pitch_text", "lead_count",
     )
-    return narrow.groupBy("canonical_entry_url").applyInPandasWithState(
+    firsts = narrow.mapInArrow(_firsts_of_batch, narrow.schema)
+    return firsts.groupBy("canonical_entry_url").applyInPandasWithState(
         _first_row, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout,
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from leadsmith.functions.lists import parse_number_list
@@ -103,3 +105,14 @@ def test_number_lists(spark):
 def test_phone_forms_run_without_python_workers(spark):
     plan = spark.createDataFrame([("1",)], "v string").select(phone_lenient("v"))._jdf.queryExecution().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_general_format_rounds_like_python(spark):
+    draw = random.Random(1)
+    texts = ["5279345", "0", "-0.0", "1e300", "15", "1000005"]
+    for _ in range(3000):
+        digits = str(draw.randint(100_000, 999_999)) + draw.choice(["5", "5", "50", "51", "49", "7"])
+        cut = draw.randint(1, 7)
+        texts.append(draw.choice([digits, f"{digits[:cut]}.{digits[cut:]}", f"-0.00{digits}", f"{digits}e{draw.randint(-12, 20)}"]))
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", format_general("text").alias("got")).collect()
+    assert [r["got"] for r in rows] == [format(float(r["text"]), "g") for r in rows]

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from leadsmith.operators.selection import SLIM_COLUMNS
 from leadsmith.plans import addresses, contacts, filtering, pitch, review, vendors
 from leadsmith.plans.exports import read_delimited_export
-from leadsmith.sources.sinks import write_delimited
+from leadsmith.sources.sinks import read_run_history, write_delimited, write_run_summary
 from leadsmith.sources.tables import read_raw, read_table
+from leadsmith.sources.workbooks import write_workbooks
+from leadsmith.streaming.clean_stream import _firsts_of_batch
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +132,30 @@ def test_loading_goes_on_after_a_broken_run(spark, tmp_path):
     stored = pitch.ingested_leads(spark, table)
     assert sorted(r.seq for r in stored.collect()) == list(range(9))
     assert stored.where(F.col("company_name").isNull()).count() == 1
+
+
+def test_a_run_that_is_recorded_again_counts_once(spark, tmp_path):
+    for rows in (1, 2):
+        write_run_summary(spark, spark.createDataFrame([(rows,)], "rows long"), str(tmp_path), "load", {"input": "a"}, run_id="r1")
+    write_run_summary(spark, spark.createDataFrame([(5,)], "rows long"), str(tmp_path), "load", run_id="r2")
+    got = {r.run_id: (r.counters, r.paths) for r in read_run_history(spark, str(tmp_path)).collect()}
+    assert got == {"r1": ('{"rows":2}', {"input": "a"}), "r2": ('{"rows":5}', {})}
+
+
+def test_workbooks_appear_only_when_complete(spark, tmp_path):
+    # Made-up rows; one of the groups cannot be written.
+    rows = [("DE", 0, "ok")] * 20 + [("AT", 0, "bad")]
+    table = spark.createDataFrame(rows, "country string, chunk int, name string")
+    failing = F.when(F.col("name") == "bad", F.raise_error(F.lit("cannot be read"))).otherwise(F.col("name"))
+    with pytest.raises(Exception, match="cannot be read"):
+        write_workbooks(table.withColumn("name", failing), str(tmp_path), ["country"], "chunk", ["name"])
+    assert not os.listdir(tmp_path)
+    manifest = write_workbooks(table, str(tmp_path), ["country"], "chunk", ["name"])
+    assert sorted(r.rows for r in manifest.collect()) == [1, 20]
+    assert len(os.listdir(tmp_path)) == 3
+
+
+def test_a_frequent_url_is_reduced_before_the_stateful_step():
+    batch = pa.RecordBatch.from_pydict({"seq": [5, 3, 9, 1, 2], "canonical_entry_url": ["a", "a", None, "b", None]})
+    (kept,) = _firsts_of_batch(iter([batch]))
+    assert sorted(kept.column("seq").to_pylist()) == [1, 2, 3]
