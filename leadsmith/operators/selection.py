@@ -335,9 +335,16 @@ def operational_columns(df: DataFrame) -> list[Column]:
 
 
 def normalize_decimal_columns(df: DataFrame, columns: tuple[str, ...] = DECIMAL_COLUMNS + ("sales_pitch_lead_count",)) -> DataFrame:
-    """Loose German decimal rewrite (see ``decimal_de_loose``) of the columns present."""
-    present = {c: decimal_de_loose(F.col(c)) for c in columns if c in df.columns}
-    return df.withColumns(present) if present else df
+    """Loose German decimal rewrite (see ``decimal_de_loose``) of the columns present.
+
+    The rewrite is a long expression. Stated once, over an array of the columns, it costs Spark a
+    fraction of the time to plan.
+    """
+    present = [c for c in columns if c in df.columns]
+    if not present:
+        return df
+    rewritten = df.withColumn("_decimals", F.transform(F.array(*[F.col(c).cast("string") for c in present]), decimal_de_loose))
+    return rewritten.withColumns({c: F.get("_decimals", i) for i, c in enumerate(present)}).drop("_decimals")
 
 
 def with_operational_columns(df: DataFrame) -> DataFrame:
