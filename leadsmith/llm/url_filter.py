@@ -1,8 +1,10 @@
 """Judging URLs by rules and, where no rule fits, by the path template they belong to.
 
-The URLs of a host follow a few templates: /en/4711 and /en/4712 are both /en/*. Folders stay as
-they are at any depth: rules name folders, so a label in one says nothing about its neighbours. Of the pages in a folder, those with enough URLs to be
-judged alone stay as they are too, and all others become one wildcard. Templates whose labelled
+The URLs of a host follow a few templates: /user/17/profile and /user/18/profile are both
+/user/*/profile. A folder with a digit in its name is variable if it has many siblings like it.
+Other folders stay as they are at any depth: they are sections, and a label in one says nothing
+about its neighbours. Of the pages in a folder, those with enough URLs to be judged alone stay as
+they are too, and all others become one wildcard. Templates whose labelled
 URLs look alike are merged, so that small ones share their evidence, and a template is rejected
 if too few of its labelled URLs are good. Labels come from the rules, so a template carries a
 rule's judgement to URLs that the rule itself misses.
@@ -31,6 +33,7 @@ RULES = (
     ("block", "net/fr/"),
 )
 LEAST_URLS = 3  # as many bad ones reject a template
+LEAST_VALUES = 5  # as many folders with digits, side by side, are values of one variable
 PRIOR_GOOD, PRIOR_WEIGHT = 0.75, 4
 BANDS = 8
 
@@ -53,11 +56,32 @@ def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...])
         for value in (1, 0))
 
 
+def folder_templates(folders: DataFrame) -> DataFrame:
+    """``host``, ``_folder`` and ``_branch``, the folder with a wildcard for each variable segment.
+
+    Segments are siblings if the folders above them are equal, apart from names with digits.
+    """
+    names = F.split("_folder", "/")
+    above = F.xxhash64(F.transform(F.slice(names, F.lit(1), F.col("_at")), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s)))
+    numbered = folders.distinct().select("host", "_folder", F.posexplode(names).alias("_at", "_name")).where(
+        F.col("_name").rlike("[0-9]")).withColumn("_above", above)
+    siblings = ["host", "_at", "_above"]
+    variable = numbered.groupBy(*siblings).agg(F.count_distinct("_name").alias("_values")).where(F.col("_values") >= LEAST_VALUES)
+    places = numbered.join(variable, siblings).groupBy("host", "_folder").agg(F.collect_set("_at").alias("_places"))
+    branch = F.array_join(F.transform(names, lambda s, at: F.when(F.array_contains("_places", at), "*").otherwise(s)), "/")
+    return places.select("host", "_folder", branch.alias("_branch"))
+
+
 def add_templates(urls: DataFrame) -> DataFrame:
-    """Add ``template`` to a table with ``host`` and ``path``: all folders, then the page or ``*``."""
-    path = F.regexp_replace("path", "/+", "/")
+    """Add ``template`` to a table with ``host`` and ``path``: the folders, then the page or ``*``.
+
+    Variable folders are wildcards. A slash after a page with a digit in its name does not matter.
+    """
+    path = F.regexp_replace(F.regexp_replace("path", "/+", "/"), "([^/]*[0-9][^/]*)/$", "$1")
     parts = {"_folder": F.regexp_extract(path, r"(?s)^(.*)/", 1), "_page": F.substring_index(path, "/", -1)}
-    split = keep(urls.withColumns(parts), "url-templates")
+    placed = keep(urls.withColumns(parts), "url-folders")
+    split = placed.join(folder_templates(placed.select("host", "_folder")), ["host", "_folder"], "left").withColumn(
+        "_folder", F.coalesce("_branch", "_folder")).drop("_branch")
     page = ["host", "_folder", "_page"]
     common = split.where("_page != ''").groupBy(*page).agg(F.count("*").alias("_n")).where(
         F.col("_n") >= LEAST_URLS).select(*page, F.lit(True).alias("_common"))
