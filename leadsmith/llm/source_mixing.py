@@ -1,6 +1,7 @@
 """Mixing sources to target weights by packing words into blocks and drawing the blocks.
 
-The words of each source are laid end to end and cut into blocks of equal length. The mix has
+The words of each source are laid end to end and cut into blocks of equal length, shorter ones if
+the source is small, so that it can come near its target, too. The mix has
 a fixed number of slots for each source. A multinomial draw deals a source's slots over the
 output shards, so that every shard holds the sources in about their target shares. Slots run
 through the source's blocks in a pseudorandom order, and start over in a new order when all
@@ -27,6 +28,7 @@ from leadsmith.sources.tables import read_raw
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
 BLOCK_WORDS = 512
+LEAST_BLOCKS = 100
 RUN_WORDS = 1 << 20
 SHARD_SLOTS = 4096
 SEED = 11
@@ -104,7 +106,8 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
     Sources, in code-point order with null last, take ``weights`` in turn and share ``share``
     times the words there are; none is taken more than ``most`` times. A null text has no
     words. Only one row per source reaches the session's driver; the same input gives the same
-    mix on every run. Other columns are not read.
+    mix on every run. Other columns are not read. Blocks have ``block_words`` words, or as few as it
+    takes to cut a source into ``LEAST_BLOCKS``.
     """
     spark = docs.sparkSession
     sized = keep(docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint").alias("size")), "sizes")
@@ -113,8 +116,9 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
     sizes = [r["n"] for r in found]
     wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share * sum(sizes), most)
     sources = spark.createDataFrame(
-        [(r["source"], i, n, float(t), max(1, -(-n // RUN_WORDS))) for i, (r, n, t) in enumerate(zip(found, sizes, wanted, strict=True))],
-        "source string, source_no int, source_size bigint, target double, runs bigint")
+        [(r["source"], i, n, float(t), max(1, -(-n // RUN_WORDS)), min(block_words, max(1, n // LEAST_BLOCKS)))
+         for i, (r, n, t) in enumerate(zip(found, sizes, wanted, strict=True))],
+        "source string, source_no int, source_size bigint, target double, runs bigint, block_words bigint")
     # A source is laid out in runs of bounded size, so that no task holds all of a large one.
     placed = sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop(sources["source"]).withColumn(
         "run", F.pmod(F.xxhash64("doc_id"), "runs"))
@@ -123,7 +127,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
         "row": F.row_number().over(in_run),
         "end": F.sum("size").over(in_run.rowsBetween(Window.unboundedPreceding, 0)),
     }).drop("runs"), "layout")
-    runs = rows.groupBy("source_no", "run").agg(F.ceil(F.max("end") / block_words).alias("n"))
+    runs = rows.groupBy("source_no", "run").agg(F.ceil(F.max(F.col("end") / F.col("block_words"))).alias("n"))
     first = F.sum("n").over(Window.partitionBy("source_no").orderBy("run")) - F.col("n")
     runs = runs.select("source_no", "run", first.alias("first_block"), "n")
     blocks = {r["source_no"]: r["n"] for r in runs.groupBy("source_no").agg(F.sum("n").alias("n")).collect()}
@@ -134,13 +138,13 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
         lambda f: _deal(f, shards, seed), "source_no int, blocks bigint, shard bigint, first_slot bigint, n bigint")
     slots = dealt.where("n > 0").repartition("source_no", "shard").mapInPandas(
         lambda f: _draw(f, seed), "source_no int, block bigint, shard bigint, slot bigint")
-    start = F.col("end") - F.col("size")
+    start, length = F.col("end") - F.col("size"), F.col("block_words")
     pieces = (
         rows.where("size > 0").join(runs, ["source_no", "run"])
-        .withColumn("at", F.explode(F.sequence(F.floor(start / block_words), F.floor((F.col("end") - 1) / block_words))))
+        .withColumn("at", F.explode(F.sequence(F.floor(start / length), F.floor((F.col("end") - 1) / length))))
         .select("source_no", "run", "row", "doc_id", (F.col("first_block") + F.col("at")).alias("block"),
-                (F.greatest(start, F.col("at") * block_words) - start).alias("from_word"),
-                (F.least("end", (F.col("at") + 1) * block_words) - start).alias("to_word"))
+                (F.greatest(start, F.col("at") * length) - start).alias("from_word"),
+                (F.least("end", (F.col("at") + 1) * length) - start).alias("to_word"))
     )
     return Mix(rows, pieces, slots)
 
@@ -159,8 +163,8 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix itself: a row for each document part in each slot, with all columns of ``docs``
     (``text`` cut to the part, ``n_chars`` its length if there is one), ``shard`` and ``slot``.
 
-    Parts keep the white space that follows their words, so the parts of a document that is
-    taken once add up to its text from its first word on. Documents without words or without an
+    A part begins with the white space before its first word, as tokenizers want it, and the last
+    one ends with the text. So the parts of a document that is taken once add up to it. Documents without words or without an
     id have no part in it. Ids must be unique: rows that share one cannot be told apart.
     """
     uses = mix.pieces.join(mix.slots, ["source_no", "block"]).groupBy("doc_id").agg(
@@ -184,9 +188,9 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
 
             for i, (whole, parts) in enumerate(zip(b.column("_text"), b.column("_uses"), strict=True)):
                 text = whole.as_py() or ""
-                starts = [m.start() for m in word.finditer(text)] + [len(text)]
+                cuts = [0, *[m.end() for m in word.finditer(text)][:-1], len(text)]
                 for use in parts.as_py():
-                    rows.append((i, text[starts[use["from_word"]]:starts[use["to_word"]]], use["shard"], use["slot"]))
+                    rows.append((i, text[cuts[use["from_word"]]:cuts[use["to_word"]]], use["shard"], use["slot"]))
                     size += len(rows[-1][1])
                     if size >= BATCH_CHARS:
                         yield finished()

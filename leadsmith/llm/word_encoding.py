@@ -6,7 +6,8 @@ notes the documents as sequences of these numbers. The distinct pre-tokens, expl
 their numbers, are shuffled by word, so that one task sees all uses of a word and encodes it
 once. The ids go back to where the numbers came from, and the sequences turn into token ids.
 
-What is shuffled are distinct words for each group of documents, not every word of the text.
+What is shuffled are distinct words for each group of documents, not every word of the text. They
+travel with a digest of their group, so ids never meet a document that they were not made for.
 """
 
 from __future__ import annotations
@@ -61,6 +62,10 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
+def _digest(words: list[str]) -> str:
+    return sha256("\0".join(words).encode("utf-8", "surrogatepass")).hexdigest()
+
+
 SPLIT = pa.schema([("part", pa.int64()), ("doc_id", pa.int64()), ("numbers", pa.binary()), ("words", pa.list_(pa.string()))])
 
 
@@ -88,13 +93,15 @@ def _split(batches: Iterator[pa.RecordBatch], group_words: int) -> Iterator[pa.R
 
 
 def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each distinct word of each group, with its number."""
+    """One row for each distinct word of each group, with its number, and one with their digest."""
     for b in batches:
         for part, words in zip(b.column(0), b.column(3), strict=True):
             if words.is_valid:
                 n = len(words.values)
                 yield pa.RecordBatch.from_arrays(
                     [pa.repeat(part, n), pa.array(np.arange(n, dtype=np.int32)), words.values], ["part", "number", "word"])
+                yield pa.RecordBatch.from_arrays([pa.array([part.as_py()]), pa.array([-1], pa.int32()), pa.array([_digest(words.as_py())])],
+                                                 ["part", "number", "word"])
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], group_words: int = GROUP_WORDS,
@@ -105,6 +112,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], group_words: int = GROUP_WO
     or repeat, and further columns are not read. A task starts a new group of documents when
     theirs have ``group_words`` distinct words, which bounds its memory.
 
+    Spark may have to compute ``docs`` twice, after a lost executor for example. If its rows then
+    come in another order, the job fails; tables read from files keep theirs.
+
     ``then`` may turn each batch of the result into something smaller, of the given ``schema``,
     in the task that made it; the ids then need not leave that task.
     """
@@ -129,12 +139,19 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], group_words: int = GROUP_WO
                 if word != last:
                     last, ids = word, np.array(bpe.encode_ordinary(word), dtype=width).tobytes()
                 found.append(ids)
+            for at in np.flatnonzero(b.column(1).to_numpy() < 0):
+                found[at] = b.column(2)[int(at)].as_py().encode()
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(found, pa.binary())], ["part", "number", "data"])
 
     words = split.mapInArrow(_explode, "part bigint, number int, word string")
     ids = words.repartition("word").sortWithinPartitions("word").mapInArrow(encoded, "part bigint, number int, data binary")
 
     def assembled(rows: pa.Table, ids: pa.Table) -> pa.Table:
+        digest, *_ = ids.filter(pc.less(ids.column("number"), 0)).column("data").to_pylist()
+        (words,) = rows.column("words").drop_null().to_pylist()
+        if digest.decode() != _digest(words):
+            raise RuntimeError("the documents came in another order when they were read again; write them to a table first")
+        ids = ids.filter(pc.greater_equal(ids.column("number"), 0))
         data = ids.column("data").take(pc.sort_indices(ids.column("number"))).combine_chunks()
         lengths = pc.binary_length(data).to_numpy().astype(np.int64) // width.itemsize
         table, starts = np.frombuffer(b"".join(data.to_pylist()), dtype=width).astype(np.int32), lengths.cumsum() - lengths

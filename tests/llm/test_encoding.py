@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -42,6 +44,19 @@ def test_groups_of_documents_may_be_small(documents, ranks):
     assert {r["doc_id"]: r["ids"] for r in small.collect()} == {i: bpe.encode_ordinary(t) for i, t in rows}
 
 
+def test_another_order_of_documents_is_noticed(spark, documents, ranks):
+    # The order of the rows depends on when they are computed, and nothing that was shuffled is used twice.
+    docs = documents([(i, f"word{i} and word{i * 7}") for i in range(50)]).coalesce(1)
+    moving = docs.mapInArrow(lambda batches: (b.take(pa.array(np.random.default_rng().permutation(b.num_rows))) for b in batches), docs.schema)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        with pytest.raises(Exception, match="another order"):
+            word_encoding.encode(moving, ranks).collect()
+        assert word_encoding.encode(docs, ranks).count() == 50
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 def greedy(word, vocabulary):
     pieces = 0
     while word:

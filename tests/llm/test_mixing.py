@@ -58,5 +58,23 @@ def test_parts_hold_the_words_that_were_counted(documents):
     assert words == Counter(want)
 
 
+def test_small_sources_come_near_their_targets_too(documents):
+    rows = [(i, "word " * (40 + i % 90), "abcd"[i % 4]) for i in range(200)]
+    taken, target = Counter(), {}
+    for r, source in zip(sorted(source_mixing.words_taken(source_mixing.plan_mix(documents(rows))).collect()), "abcd" * 50, strict=True):
+        taken[source] += r["taken"]
+        target[source] = r["target"]
+    assert all(abs(taken[s] - want) <= 0.02 * want for s, want in target.items())
+
+
+def test_parts_begin_with_their_white_space(documents):
+    text = " \nfirst  second\tthird fourth " * 40
+    docs = documents([(1, text)])
+    mix = source_mixing.plan_mix(docs, share=1.0, block_words=7)
+    parts = [r["text"] for r in source_mixing.mixed_texts(docs, mix).collect()]
+    assert len(parts) > 20 and len("".join(parts)) == len(text)
+    assert all(p[0].isspace() and p in text for p in parts)
+
+
 def test_empty_table(documents):
     assert source_mixing.words_taken(source_mixing.plan_mix(documents([]))).count() == 0
