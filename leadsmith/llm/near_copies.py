@@ -11,6 +11,10 @@ the rows over.
 
 At an anchor, fingerprints are compared bit by bit. What leaves it is not every close pair but
 a tree that connects what is close, so a thousand copies of one page yield 999 links.
+
+Pages made from one template can agree in a half and crowd its anchor. Their other halves still
+differ in at most three bits if they are near copies, so one of its four bytes is the same. The
+fingerprints of a crowded anchor are therefore dealt out once more by these bytes.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
 CHUNK = 1 << 16
+CROWD = 1 << 14
 
 
 def fingerprint(text: str | None, words_each: int = SHINGLE_WORDS) -> int:
@@ -120,35 +125,66 @@ def close_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be 0 to {MAX_BITS}: two halves of which one differs in one bit at most")
 
+    spread = distinct.select("bits").mapInArrow(_to_anchors, "anchor bigint, bits bigint")
+    met = keep(_meet(spread, max_bits, CROWD), "anchor-links")
+    dealt = met.where("part is not null").select(F.col("part").alias("anchor"), F.col("a").alias("bits"))
+    return met.where("part is null").unionByName(_meet(dealt, max_bits, None)).select("a", "b").distinct()
+
+
+def _meet(spread: DataFrame, max_bits: int, crowd: int | None) -> DataFrame:
+    """Links ``a``, ``b`` between close fingerprints of each ``anchor``.
+
+    An anchor with more than ``crowd`` rows yields no links but its rows, as ``a`` with the
+    ``part`` that each is to be compared in. So a task never holds more than ``crowd`` and a batch.
+    """
+    def settled(anchor: int, bits: np.ndarray, full: bool) -> pa.RecordBatch:
+        return _dealt(anchor, bits) if full else _links(list(_tree(bits, max_bits)))
+
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_anchor, held = None, np.empty(0, dtype=np.uint64)
+        open_anchor, held, full = 0, np.empty(0, dtype=np.uint64), False
         for b in batches:
             if not b.num_rows:
                 continue
             anchor, bits = b.column(0).to_numpy(), b.column(1).to_numpy().view(np.uint64)
             cuts = np.flatnonzero(np.diff(anchor)) + 1
             starts, ends = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(anchor)]])
-            links: list[tuple[int, int]] = []
             if anchor[0] == open_anchor:
                 held = np.concatenate([held, bits[:ends[0]]])
                 starts, ends = starts[1:], ends[1:]
+            full = full or (crowd is not None and len(held) > crowd)
             if len(starts):  # the anchor that was open is complete
-                links.extend(_tree(held, max_bits))
-                crowded = np.flatnonzero(ends[:-1] - starts[:-1] > 1)
-                for i in crowded:
-                    links.extend(_tree(bits[starts[i]:ends[i]], max_bits))
-                open_anchor, held = anchor[-1], bits[starts[-1]:]
-            yield _links(links)
-        yield _links(list(_tree(held, max_bits)))
+                yield settled(open_anchor, held, full)
+                links: list[tuple[int, int]] = []
+                for i in np.flatnonzero(ends[:-1] - starts[:-1] > 1):
+                    if crowd is not None and ends[i] - starts[i] > crowd:
+                        yield _dealt(anchor[starts[i]], bits[starts[i]:ends[i]])
+                    else:
+                        links.extend(_tree(bits[starts[i]:ends[i]], max_bits))
+                yield _links(links)
+                open_anchor, held, full = anchor[-1], bits[starts[-1]:], False
+            elif full:
+                yield _dealt(open_anchor, held)
+                held = held[:0]
+        yield settled(open_anchor, held, full)
 
-    spread = distinct.select("bits").mapInArrow(_to_anchors, "anchor bigint, bits bigint")
     met = spread.repartition("anchor").sortWithinPartitions("anchor")
-    return met.mapInArrow(compared, "a bigint, b bigint").distinct()
+    return met.mapInArrow(compared, "a bigint, b bigint, part bigint")
+
+
+def _dealt(anchor: int, bits: np.ndarray) -> pa.RecordBatch:
+    """Each fingerprint once for every byte of the half that ``anchor`` does not stand for."""
+    other = bits if int(anchor) >> 32 == 0 else bits >> np.uint64(32)
+    parts = [(int(anchor) << 10 | place << 8) + (other >> np.uint64(8 * place) & np.uint64(255)).astype(np.int64) for place in range(4)]
+    return _rows(np.tile(bits, 4).view(np.int64), pa.nulls(4 * len(bits), pa.int64()), pa.array(np.concatenate(parts)))
 
 
 def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     ends = np.array(pairs, dtype=np.uint64).reshape(-1, 2).view(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+    return _rows(ends[:, 0], pa.array(ends[:, 1]), pa.nulls(len(ends), pa.int64()))
+
+
+def _rows(a: np.ndarray, b: pa.Array, part: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a), b, part], ["a", "b", "part"])
 
 
 def near_copy_groups(docs: DataFrame, words_each: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import string
 from collections import defaultdict
 
+import pytest
 import xxhash
 
 from leadsmith.llm import exact_dedup, near_copies
@@ -67,7 +68,15 @@ def direct_components(values, max_bits):
     return [root(i) for i in range(len(values))]
 
 
-def test_anchors_lose_no_link(spark):
+@pytest.mark.parametrize(("crowd", "batch"), [(near_copies.CROWD, 10_000), (5, 10_000), (5, 4)])
+def test_anchors_lose_no_link(spark, monkeypatch, crowd, batch):
+    monkeypatch.setattr(near_copies, "CROWD", crowd)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    check_links(spark)
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def check_links(spark):
     rng = random.Random(5)
     values = {0, (1 << 64) - 1}
     for _ in range(40):  # chains of values, each one to four bits from the one before
@@ -76,6 +85,10 @@ def test_anchors_lose_no_link(spark):
             values.add(v)
             for bit in rng.sample(range(64), rng.randint(1, 4)):
                 v ^= 1 << bit
+    for same in (0xABCD1234, 0xABCD1234 << 32):  # many values that agree in one half crowd its anchors
+        for _ in range(60):
+            v = same | rng.getrandbits(32) << (0 if same >> 32 else 32)
+            values |= {v, v ^ 1 << rng.randrange(64), v ^ 7 << rng.randrange(61)}
     values = sorted(values)
     signed = [v - (1 << 64) if v >> 63 else v for v in values]
     links = near_copies.close_links(spark.createDataFrame([(v,) for v in signed], "bits bigint"), 3).collect()
