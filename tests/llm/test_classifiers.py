@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from leadsmith.llm import quality, toxicity
 from leadsmith.llm.labelled import held_out, training_texts
@@ -41,6 +46,40 @@ def test_pairs_of_terms_count():
     assert both > 0.5 > max(one, two)
 
 
+def test_toxicity_adds_up_every_pair():
+    rng = np.random.default_rng(4)
+    model = toxicity.FactorizationMachine(
+        -0.3, rng.normal(0, 0.2, toxicity.SLOTS), rng.normal(0, 0.2, (toxicity.SLOTS, 4)), rng.random(toxicity.SLOTS) < 0.7)
+    texts = [None, "", "one", "Gr\u00fc\u00dfe an alle, alle Freunde!", "under_score 42 x", " ".join(f"word{i % 17}" for i in range(90))]
+    for text, got in zip(texts, model.score(pa.array(texts)), strict=True):
+        words = set(re.findall(r"\w+", (text or "").lower()))
+        terms = words | {f"{w[:k]}*" for w in words for k in (4, 5) if len(w) >= k}
+        slots = sorted({s for s in (xxh32_intdigest(t) % toxicity.SLOTS for t in terms) if model.used[s]})
+        total = model.bias + sum(model.weights[s] for s in slots)
+        for i, one in enumerate(slots):
+            for other in slots[:i]:
+                total += sum(model.factors[one] * model.factors[other])
+        assert got == pytest.approx(1 / (1 + math.exp(-total)))
+
+
+def test_quality_follows_compressed_sizes(spark, documents):
+    good, bad = b"a calm and careful report of what was measured " * 3, b"CLICK now WIN win $$$ free free " * 4
+    model = quality.CompressionModel(good, bad, 5.0, 0.25)
+    texts = [None, "", "a careful report", "WIN free $$$", "what was measured \u00e4\u00f6 " * 700]
+    got = {r["doc_id"]: r["quality"] for r in quality.score_quality(documents(list(enumerate(texts))), model).collect()}
+
+    def size(piece, dictionary):
+        packed = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary), write_content_size=False)
+        return len(packed.compress(piece))
+
+    for i, text in enumerate(texts):
+        data = (text or "").encode()
+        pieces = [data[at:at + 4096] for at in range(0, len(data), 4096)]
+        with_good, with_bad = sum(size(p, good) for p in pieces), sum(size(p, bad) for p in pieces)
+        evidence = (with_bad - with_good) / (with_bad + with_good) if pieces else 0
+        assert got[i] == pytest.approx(1 / (1 + math.exp(-(5 * evidence + 0.25))))
+
+
 @pytest.mark.parametrize("module", [toxicity, quality])
 def test_odd_rows_and_missing_labels(spark, documents, odd_rows, module):
     docs = documents(odd_rows)

@@ -58,6 +58,29 @@ def test_parts_hold_the_words_that_were_counted(documents):
     assert words == Counter(want)
 
 
+def test_words_taken_equal_a_direct_count(documents):
+    rows = [(i, "word " * (i * 37 % 91), "ab"[i % 2]) for i in range(60)]
+    mix = source_mixing.plan_mix(documents(rows), block_words=16)
+    layout, uses = defaultdict(list), defaultdict(Counter)
+    for r in mix.rows.collect():
+        layout[r["source_no"]].append((r["run"], r["row"], r["doc_id"], r["size"]))
+    slots = mix.slots.collect()
+    for r in slots:
+        uses[r["source_no"]][r["block"]] += 1
+    want = Counter()
+    for source, docs in layout.items():
+        assert {d[0] for d in docs} == {0}  # so few words make one run
+        words = [doc_id for _, _, doc_id, size in sorted(docs) for _ in range(size)]
+        length, taken = min(16, max(1, len(words) // source_mixing.LEAST_BLOCKS)), uses[source]
+        for at, doc_id in enumerate(words):
+            want[doc_id] += taken[at // length]
+        blocks = -(-len(words) // length)
+        # Every block is used as often as any other, or once more.
+        assert set(taken) <= set(range(blocks)) and max(taken.values()) - min(taken[b] for b in range(blocks)) <= 1
+        assert sorted(r["slot"] for r in slots if r["source_no"] == source) == list(range(sum(taken.values())))
+    assert {r["doc_id"]: r["taken"] for r in source_mixing.words_taken(mix).collect()} == {i: want[i] for i, *_ in rows}
+
+
 def test_small_sources_come_near_their_targets_too(documents):
     rows = [(i, "word " * (40 + i % 90), "abcd"[i % 4]) for i in range(200)]
     taken, target = Counter(), {}
