@@ -33,17 +33,18 @@ _ANY_EXP_FLOAT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+$"
 
 
 def _float_to_integer_text(s: Column) -> Column:
-    """The truncated integer of a float literal as plain digits; null above 38 digits."""
+    """The truncated integer of a float literal as plain digits; null if it is beyond any double."""
     number = s.try_cast("double")  # beyond 64 bits a double has no fraction left to truncate
-    return F.coalesce(number.try_cast("bigint").cast("string"), number.try_cast("decimal(38,0)").cast("string"))
+    digits = F.regexp_extract_all(F.format_string("%.0f", number), F.lit("^-?[0-9]+$"), F.lit(0))
+    return F.coalesce(number.try_cast("bigint").cast("string"), F.try_element_at(digits, F.lit(1)))
 
 
 def repair_scientific(s: Column | str, any_exponent: bool = False) -> Column:
     """Undo spreadsheet damage: ``4.93055501E+10`` becomes ``49305550100``.
 
     By default only text with ``E+``/``E-`` is repaired; ``any_exponent`` also accepts
-    ``e10`` without a sign. Text that does not parse, or whose integer has more
-    than 38 digits, is returned unchanged.
+    ``e10`` without a sign. Text that does not parse, or is beyond the largest double,
+    is returned unchanged.
     """
     s = col(s)
     pattern = _ANY_EXP_FLOAT if any_exponent else _SCI_FLOAT

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from leadsmith.functions.phones import phone_as_integer, phone_lenient, phone_strict
+from leadsmith.functions.phones import phone_as_integer, phone_lenient, phone_strict, repair_scientific
 from leadsmith.operators.ordering import positions_within
 from leadsmith.plans import filtering, pitch, review
 from leadsmith.sources.delimited import files_at, lead_records, parse_file, write_lead_table
@@ -72,6 +72,9 @@ def test_long_numbers_stay_exact(spark):
     assert got == cases
     one = spark.createDataFrame([("4.9E+20",)], "s string").select(phone_strict("s"), phone_lenient("s")).first()
     assert tuple(one) == ("+490000000000000000000",) * 2
+    long = {"4.9E+40": "49" + "0" * 39, "-1.25E+45": "-125" + "0" * 43, "1E+999": "1E+999", "12.9E-1": "1"}
+    rows = spark.createDataFrame([(k,) for k in long], "s string")
+    assert {r["s"]: r["got"] for r in rows.select("s", repair_scientific("s").alias("got")).collect()} == long
 
 
 def test_pitch_rerun_keeps_rows_with_an_excerpt(spark):
