@@ -11,10 +11,15 @@ on the term, the products are summed per ``(lead, partner)`` and the ``k`` best
 per lead are kept. No pair of lead and partner without a shared term is ever formed,
 and the per-lead ranking only sees that lead's candidate partners. Terms are letter runs
 of two or more characters, lower-cased.
+
+A lead's pairs are summed and ranked in one task. Leads are dealt out by id over as many
+tasks as their pairs need, so a longer lead table gives more tasks, not larger ones.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +27,11 @@ from pyspark.sql import functions as F
 # every task, so that no frequent term gathers its rows in one; larger lists are shuffled.
 BROADCAST_WEIGHTS = 100_000
 
+# A task sums the scores of about this many pairs of lead and partner, some 100 MB of memory.
+PAIRS_PER_TASK = 250_000
+# So many tasks at most; beyond that, each sums more pairs and spills what memory does not hold.
+MOST_TASKS = 10_000
+
 
 def terms(text: Column) -> Column:
     """Lower-cased letter runs of two or more characters."""
@@ -32,9 +42,16 @@ def terms(text: Column) -> Column:
 def _unit_weights(docs: DataFrame, id_col: str, idf: DataFrame) -> DataFrame:
     """``(id, term, w)`` with tf-idf weights scaled to unit length per document."""
     tf = docs.select(id_col, F.explode(terms(F.col("_text"))).alias("term")).groupBy(id_col, "term").count()
-    weighted = tf.join(idf, "term").select(id_col, "term", (F.col("count") * F.col("idf")).alias("w"))
-    norms = weighted.groupBy(id_col).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_norm"))
-    return weighted.join(norms, id_col).select(id_col, "term", (F.col("w") / F.col("_norm")).alias("w"))
+    weighted = tf.where(F.col(id_col).isNotNull()).join(idf, "term").withColumn("w", F.col("count") * F.col("idf"))
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(id_col)))
+    return weighted.select(id_col, "term", (F.col("w") / norm).alias("w"))
+
+
+def _tasks_for(docs: DataFrame, partners: int) -> int:
+    """How many tasks the leads need: a lead brings a row per partner or per term, whichever are more.
+    A term takes three characters at least, with the one that separates it."""
+    rows = docs.agg(F.sum(F.greatest(F.lit(partners), F.length("_text") / 3))).first()[0] or 0
+    return min(MOST_TASKS, math.ceil(rows / PAIRS_PER_TASK) or 1)
 
 
 def shortlist(leads: DataFrame, lead_id: str, lead_text: Column, partners: DataFrame, partner_id: str,
@@ -51,9 +68,12 @@ def shortlist(leads: DataFrame, lead_id: str, lead_text: Column, partners: DataF
     vocab = F.broadcast(idf) if small else idf
     p = _unit_weights(pdocs, "_pid", vocab).withColumnRenamed("w", "_pw")
     ldocs = leads.select(F.col(lead_id).alias("_lid"), lead_text.alias("_text"))
-    lw = _unit_weights(ldocs, "_lid", vocab)
-    scores = lw.join(F.broadcast(p) if small else p, "term").groupBy("_lid", "_pid").agg(
-        F.sum(F.col("w") * F.col("_pw")).alias("score"))
+    tasks = _tasks_for(ldocs, n)
+    if small:  # nothing moves a lead's rows after this
+        pairs = _unit_weights(ldocs.repartition(tasks, "_lid"), "_lid", vocab).join(F.broadcast(p), "term")
+    else:
+        pairs = _unit_weights(ldocs, "_lid", vocab).join(p, "term").repartition(tasks, "_lid")
+    scores = pairs.groupBy("_lid", "_pid").agg(F.sum(F.col("w") * F.col("_pw")).alias("score"))
     rank = F.row_number().over(Window.partitionBy("_lid").orderBy(F.desc("score"), F.asc("_pid")))
     top = scores.withColumn("rank", rank).where(F.col("rank") <= k)
     return top.select(F.col("_lid").alias(lead_id), F.col("_pid").alias(partner_id), "score",

@@ -168,3 +168,16 @@ def test_shortlist_matches_brute_force(spark):
             want[(lid, pid)] = -s
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_shortlist_takes_more_tasks_for_more_leads(spark, monkeypatch):
+    # Made-up company descriptions for the test; every lead shares a term with every partner.
+    monkeypatch.setattr("leadsmith.operators.similarity.PAIRS_PER_TASK", 100, raising=False)
+    partners = spark.createDataFrame([(f"p{i}", f"Logistik Lager{'abcdefghij'[i]}") for i in range(10)], "name string, text string")
+    leads = spark.range(1000).select("id", F.lit("Logistik").alias("text"))
+    for limit in (100_000, 0):  # the weights are shipped to every task, or shuffled
+        monkeypatch.setattr("leadsmith.operators.similarity.BROADCAST_WEIGHTS", limit)
+        got = shortlist(leads, "id", F.col("text"), partners, "name", F.col("text"), k=10)
+        per_task = [r["count"] for r in got.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+        assert sum(per_task) == 10_000
+        assert max(per_task) <= 400
