@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from leadsmith.operators.review import review_table
 from leadsmith.plans import addresses, contacts, filtering, review, vendors
+from leadsmith.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -35,3 +37,13 @@ def test_clean_chain_shuffles_once(spark, sf_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_review_table_joins_wide_rows_without_sorting_them(spark, sf_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for group facts too large to ship to every task
+    try:
+        plan = plan_of(review_table(read_table(spark, sf_dir, "stitched_leads")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
